@@ -1,0 +1,24 @@
+"""Broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated plan size (bytes) that is broadcast on request.
+BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimized plan."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is within ``limit``; otherwise
+    ``df`` unchanged, so the join falls back to a shuffle join."""
+    try:
+        size = estimated_bytes(df)
+    except Exception:
+        return df
+    return F.broadcast(df) if size <= limit else df
