@@ -2,8 +2,8 @@
 
 Each ``<name>.sql`` file is a complete query over the stored tables registered
 as views under their own names.  ``{analyzed}`` in a file stands for the
-shared analyzed-rows subquery of ``analyzed_rows.sql``; ``{tokens}`` for the
-title-token subquery of ``title_tokens.sql``.  Tests compare the Spark jobs
+shared subquery of the file named in ``FRAGMENTS`` (``{analyzed}`` is
+``analyzed_rows.sql``, ``{hits}`` is ``search_hits.sql`` and so on).  Tests compare the Spark jobs
 with these statements.
 """
 
@@ -16,17 +16,32 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+# Shared subqueries: placeholder name -> file.  Later entries may use earlier ones.
+FRAGMENTS = {
+    "current": "current_rows",
+    "published": "published_ts",
+    "analyzed": "analyzed_rows",
+    "tokens": "title_tokens",
+    "hits": "search_hits",
+    "details": "video_details",
+    "channels": "channel_stats",
+}
+
+
+def _expand(body: str) -> str:
+    for _ in range(4):
+        for key, file in FRAGMENTS.items():
+            token = "{" + key + "}"
+            if token in body:
+                body = body.replace(token, _text(file))
+    return body
+
+
 def reference_sql(name: str) -> str:
     """The complete reference statement for job ``name``."""
-    body = _text(name)
-    parts = {}
-    if "{analyzed}" in body or "{tokens}" in body:
-        parts["analyzed"] = _text("analyzed_rows")
-        parts["tokens"] = _text("title_tokens").replace("{analyzed}", parts["analyzed"])
-        return body.replace("{tokens}", parts["tokens"]).replace("{analyzed}", parts["analyzed"])
-    return body
+    return _expand(_text(name))
 
 
 def available() -> list[str]:
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in ("analyzed_rows", "title_tokens"))
+    return sorted(n for n in names if n not in FRAGMENTS.values())
