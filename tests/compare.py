@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -54,7 +55,7 @@ def _same(a, b, tol):
             return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, str):
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 

@@ -25,6 +25,9 @@ FRAGMENTS = {
     "hits": "search_hits",
     "details": "video_details",
     "channels": "channel_stats",
+    "leaderboard": "leaderboard_rows",
+    "keywords": "keyword_rows",
+    "summary": "summary_rows",
 }
 
 
