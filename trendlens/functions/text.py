@@ -15,7 +15,14 @@ TERM_TOKEN = r"[\p{L}\p{N}]+"
 # Substrings that mark a title as a tutorial or how-to.
 TUTORIAL_MARKERS = ["tutorial", "how to", "guide", "step"]
 
-WATCH_URL_PREFIX = "https://www.youtube.com/watch?v="
+# White space as Python's str.strip() sees it (Unicode White_Space plus the
+# four information separators).
+WHITE_SPACE = "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+
+# Line breaks as Python's str.splitlines() sees them.
+LINE_BREAK = "\\r\\n|[\\n\\r\\x0b\\x0c\\x1c\\x1d\\x1e\\x85\\u2028\\u2029]"
+
+WATCH_URL_PREFIX = "https://youtube.com/watch?v="
 
 
 def title_words(title: Column) -> Column:
@@ -42,7 +49,7 @@ def is_tutorial(title: Column) -> Column:
 def shorten_trimmed(text: Column, n: int) -> Column:
     """Longer than n: first n characters, trailing white space removed, plus '…'."""
     return F.when(F.length(text) > n,
-                  F.concat(F.regexp_replace(F.substring(text, 1, n), r"\s+$", ""), F.lit("…"))
+                  F.concat(F.regexp_replace(F.substring(text, 1, n), WHITE_SPACE + "+$", ""), F.lit("…"))
                   ).otherwise(text)
 
 
@@ -66,3 +73,8 @@ def watch_url(video_id: Column, prefix: str = WATCH_URL_PREFIX) -> Column:
 
 def empty_if_null(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
+
+
+def strip_space(text: Column) -> Column:
+    """Remove leading and trailing white space (Unicode-aware)."""
+    return F.regexp_replace(text, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
