@@ -48,9 +48,9 @@ def _items(responses: DataFrame, schema) -> DataFrame:
                    .where(F.col("it.id").isNotNull())
 
 
-def video_details(video_responses: DataFrame) -> DataFrame:
-    """One row per (niche, run_at, video_id): the item of the greatest fetch_seq, later item on ties."""
-    items = _items(video_responses, VIDEO_BODY).select(
+def video_detail_candidates(video_responses: DataFrame) -> DataFrame:
+    """Every video item with an id, flattened, with its fetch_seq and item position."""
+    return _items(video_responses, VIDEO_BODY).select(
         "niche", "run_at", F.col("it.id").alias("video_id"), "fetch_seq", "item_pos",
         F.coalesce(F.col("it.snippet.title"), F.lit("")).alias("title"),
         F.coalesce(F.col("it.snippet.channelId"), F.lit("")).alias("channel_id"),
@@ -60,7 +60,15 @@ def video_details(video_responses: DataFrame) -> DataFrame:
         integer_text(F.col("it.statistics.viewCount")).alias("view_count"),
         integer_text(F.col("it.statistics.likeCount")).alias("like_count"),
         integer_text(F.col("it.statistics.commentCount")).alias("comment_count"))
-    best = latest_per_key(items, ["niche", "run_at", "video_id"], ["fetch_seq", "item_pos"])
+
+
+DETAIL_KEY = ["niche", "run_at", "video_id"]
+DETAIL_ORDER = ["fetch_seq", "item_pos"]
+
+
+def video_details(video_responses: DataFrame) -> DataFrame:
+    """One row per (niche, run_at, video_id): the item of the greatest fetch_seq, later item on ties."""
+    best = latest_per_key(video_detail_candidates(video_responses), DETAIL_KEY, DETAIL_ORDER)
     return best.drop("item_pos")
 
 
