@@ -23,12 +23,47 @@ def named_channel(c: str = "channel_title"):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def recency_segments(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
-    """Videos with age at most 7, 30 and 90 days (inclusive)."""
-    return rows.groupBy(*by).agg(
+def run_profile(rows: DataFrame, by: list[str] = RUN_KEY, min_tutorials: int = 5,
+                tutorial_margin: float = 1.1, recent_days: float = 30) -> DataFrame:
+    """Every per-run scalar figure in one aggregation (one shuffle for all of them).
+
+    Summary figures, recency counts, the tutorial split, recent views and the
+    top video are projections of this table; Catalyst drops the aggregates a
+    caller does not select.
+    """
+    tut = is_tutorial(F.col("title"))
+    h = F.round(F.col("engagement_rate") * 100).cast("bigint")
+    recent = _age() <= recent_days
+    g = rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total_videos"),
+        F.expr("sum(view_count) div count(1)").alias("avg_views"),
+        F.max("view_count").alias("max_views"),
+        mean_of_hundredths(F.col("engagement_rate")).alias("avg_engagement_rate"),
+        F.count_distinct(F.when(named_channel(), F.col("channel_title"))).alias("total_unique_channels"),
         F.count_if(_age() <= 7).alias("last_7_days"),
         F.count_if(_age() <= 30).alias("last_30_days"),
-        F.count_if(_age() <= 90).alias("last_90_days"))
+        F.count_if(_age() <= 90).alias("last_90_days"),
+        F.count_if(tut).alias("tutorial_count"),
+        (F.try_divide(F.sum(F.when(tut, h)), F.count(F.when(tut, h))) / 100.0).alias("tutorial_avg"),
+        (F.try_divide(F.sum(F.when(~tut, h)), F.count(F.when(~tut, h))) / 100.0).alias("other_avg"),
+        F.count_if(recent).alias("recent_count"),
+        F.sum(F.when(recent, F.col("view_count"))).alias("_recent_sum"),
+        F.min_by(F.struct("video_id", "channel_title", "view_count"),
+                 F.struct(-F.col("view_count"), F.col("video_id"))).alias("top_video"))
+    fires = ((F.col("tutorial_count") >= min_tutorials) & F.col("other_avg").isNotNull()
+             & (F.col("tutorial_avg") > F.col("other_avg") * tutorial_margin))
+    return (g.withColumn("fires", F.coalesce(fires, F.lit(False)))
+             .withColumn("lift", F.col("tutorial_avg") / F.greatest(F.col("other_avg"), F.lit(0.01)))
+             .withColumn("recent_avg_views",
+                         F.when(F.col("recent_count") > 0,
+                                F.expr("_recent_sum div recent_count")))
+             .drop("_recent_sum"))
+
+
+def recency_segments(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:
+    """Videos with age at most 7, 30 and 90 days (inclusive)."""
+    p = run_profile(rows, by) if profile is None else profile
+    return p.select(*by, "last_7_days", "last_30_days", "last_90_days")
 
 
 def upload_trend(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
@@ -41,16 +76,11 @@ def upload_trend(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
     return out.select(*by, "week_bucket", label.alias("label"), "upload_count")
 
 
-def summary_stats(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
+def summary_stats(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:
     """Headline figures per run: count, mean/median/max views, mean rate, distinct channels."""
-    base = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("total_videos"),
-        F.expr("sum(view_count) div count(1)").alias("avg_views"),
-        F.max("view_count").alias("max_views"),
-        mean_of_hundredths(F.col("engagement_rate")).alias("avg_engagement_rate"),
-        F.count_distinct(F.when(named_channel(), F.col("channel_title"))).alias("total_unique_channels"))
+    p = run_profile(rows, by) if profile is None else profile
     median = exact_quantile(rows, by, "view_count", 0.5, "_median")
-    out = base.join(median, by, "left")
+    out = p.join(median, by, "left")
     return out.select(*by, "total_videos", "avg_views",
                       F.col("_median").cast("bigint").alias("median_views"),
                       "max_views", "avg_engagement_rate", "total_unique_channels")
@@ -117,11 +147,10 @@ def top_videos_by_engagement(rows: DataFrame, k: int = 10, min_views: int = 1000
     return out.select(*by, F.col("pos").cast("int"), *TOP_ENGAGEMENT_COLUMNS)
 
 
-def top_video_channel(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
+def top_video_channel(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:
     """Channel and views of the run's single most-viewed video (ties by video_id)."""
-    best = F.min_by(F.struct("video_id", "channel_title", "view_count"),
-                    F.struct(-F.col("view_count"), F.col("video_id"))).alias("_t")
-    return rows.groupBy(*by).agg(best).select(*by, "_t.video_id", "_t.channel_title", "_t.view_count")
+    p = run_profile(rows, by) if profile is None else profile
+    return p.select(*by, "top_video.video_id", "top_video.channel_title", "top_video.view_count")
 
 
 def engagement_p90(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
@@ -142,24 +171,14 @@ def engagement_outlier(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
     return above.groupBy(*by).agg(best).select(*by, "_b.video_id", "_b.title", "_b.engagement_rate")
 
 
-def recent_avg_views(rows: DataFrame, max_age: float = 30, by: list[str] = RUN_KEY) -> DataFrame:
-    """Count and truncated mean views of rows aged at most max_age days."""
-    return rows.where(_age() <= max_age).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("recent_count"),
-        F.expr("sum(view_count) div count(1)").alias("avg_views"))
+def recent_avg_views(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:
+    """Count and truncated mean views of rows aged at most 30 days; runs without any give none."""
+    p = run_profile(rows, by) if profile is None else profile
+    return p.where(F.col("recent_count") > 0).select(*by, "recent_count",
+                                                     F.col("recent_avg_views").alias("avg_views"))
 
 
-def tutorial_lift(rows: DataFrame, by: list[str] = RUN_KEY, min_count: int = 5,
-                  margin: float = 1.1) -> DataFrame:
+def tutorial_lift(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:
     """Mean rate of tutorial titles against the rest, and whether tutorials clearly win."""
-    tut = is_tutorial(F.col("title"))
-    h = F.round(F.col("engagement_rate") * 100).cast("bigint")
-    g = rows.groupBy(*by).agg(
-        F.count_if(tut).alias("tutorial_count"),
-        (F.try_divide(F.sum(F.when(tut, h)), F.count(F.when(tut, h))) / 100.0).alias("tutorial_avg"),
-        (F.try_divide(F.sum(F.when(~tut, h)), F.count(F.when(~tut, h))) / 100.0).alias("other_avg"))
-    fires = ((F.col("tutorial_count") >= min_count) & F.col("other_avg").isNotNull()
-             & (F.col("tutorial_avg") > F.col("other_avg") * margin))
-    lift = F.col("tutorial_avg") / F.greatest(F.col("other_avg"), F.lit(0.01))
-    return g.select(*by, "tutorial_count", "tutorial_avg", "other_avg",
-                    F.coalesce(fires, F.lit(False)).alias("fires"), lift.alias("lift"))
+    p = run_profile(rows, by) if profile is None else profile
+    return p.select(*by, "tutorial_count", "tutorial_avg", "other_avg", "fires", "lift")

@@ -16,18 +16,18 @@ def _rule(name: str, cond, message):
 
 
 def content_recommendations(rows: DataFrame, stop_words: DataFrame, by: list[str] = RUN_KEY,
-                            keywords: DataFrame | None = None) -> DataFrame:
+                            keywords: DataFrame | None = None, profile: DataFrame | None = None) -> DataFrame:
     """One to five messages per run, in the order tutorial, keywords, top channel,
     recent, outlier; each only when its source has a row."""
     keywords = agg.trending_keywords(rows, stop_words, by=by) if keywords is None else keywords
-    tut = agg.tutorial_lift(rows, by).select(*by, "fires", "lift")
+    p = agg.run_profile(rows, by) if profile is None else profile
+    base = p.select(*by, "fires", "lift", F.col("top_video.channel_title").alias("top_channel"),
+                    F.col("top_video.view_count").alias("top_views"),
+                    F.col("recent_avg_views").alias("recent_avg"))
     kw = agg.top_keyword_list(keywords, by=by)
-    top = agg.top_video_channel(rows, by).select(*by, F.col("channel_title").alias("top_channel"),
-                                                 F.col("view_count").alias("top_views"))
-    recent = agg.recent_avg_views(rows, by=by).select(*by, F.col("avg_views").alias("recent_avg"))
     out = agg.engagement_outlier(rows, by).select(*by, F.col("title").alias("out_title"),
                                                   F.col("engagement_rate").alias("out_rate"))
-    j = top.join(tut, by, "left").join(kw, by, "left").join(recent, by, "left").join(out, by, "left")
+    j = base.join(kw, by, "left").join(out, by, "left")
     rules = F.array(
         _rule("tutorial", F.coalesce(F.col("fires"), F.lit(False)),
               F.concat(F.lit("Tutorial/how-to videos get "), fixed_decimals(F.col("lift"), 1),

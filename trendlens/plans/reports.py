@@ -8,6 +8,7 @@ from trendlens.operators import aggregates as agg
 from trendlens.operators import reports
 from trendlens.operators.recommend import content_recommendations
 from trendlens.plans.analysis import metric_rows, stop_words
+from trendlens.session import shared_root
 from trendlens.sources.tables import read_table
 
 
@@ -16,18 +17,27 @@ class RunSections:
 
     def __init__(self, rows: DataFrame, stops: DataFrame):
         self.rows = rows
-        self.summary = agg.summary_stats(rows)
-        self.recency = agg.recency_segments(rows)
+        self.profile = agg.run_profile(rows)
+        self.summary = agg.summary_stats(rows, profile=self.profile)
+        self.recency = agg.recency_segments(rows, profile=self.profile)
         self.top_views = agg.top_videos_by_views(rows)
         self.top_engagement = agg.top_videos_by_engagement(rows)
         self.keywords = agg.trending_keywords(rows, stops)
         self.leaderboard = agg.channel_leaderboard(rows)
         self.uploads = agg.upload_trend(rows)
-        self.recommendations = content_recommendations(rows, stops, keywords=self.keywords)
+        self.recommendations = content_recommendations(rows, stops, keywords=self.keywords, profile=self.profile)
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "RunSections":
-        return cls(metric_rows(spark, root), stop_words(spark, root))
+        """Sections over the analyzed rows of ``root``, materialised once.
+
+        Ten sections read the same rows; a reliable checkpoint in the shared
+        folder computes them once and keeps lost executors from forcing the
+        de-duplication to run again.
+        """
+        shared_root(spark)
+        rows = metric_rows(spark, root).checkpoint(eager=True)
+        return cls(rows, stop_words(spark, root))
 
     def insights(self) -> DataFrame:
         return reports.insights(self.summary, self.recency, self.top_views, self.top_engagement, self.keywords,
