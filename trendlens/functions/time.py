@@ -27,9 +27,12 @@ def days_between(later: Column, earlier: Column) -> Column:
 
 
 def age_days(run_at: Column, published: Column) -> Column:
-    """Age at the run in days: at least 0.1, 1 decimal; 0.0 when unknown."""
-    return F.coalesce(round_exact(F.greatest(days_between(run_at, published), F.lit(0.1)), 1),
-                      F.lit(0.0))
+    """Age at the run in days: at least 0.1, 1 decimal; 0.0 when unknown.
+
+    The NULL test comes first: ``greatest`` skips NULLs and would give 0.1.
+    """
+    days = days_between(run_at, published)
+    return F.when(days.isNull(), F.lit(0.0)).otherwise(round_exact(F.greatest(days, F.lit(0.1)), 1))
 
 
 def utc_date(ts: Column) -> Column:

@@ -76,10 +76,15 @@ def upload_trend(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
     return out.select(*by, "week_bucket", label.alias("label"), "upload_count")
 
 
-def summary_stats(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:
-    """Headline figures per run: count, mean/median/max views, mean rate, distinct channels."""
+def summary_stats(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None,
+                  spread_median: bool = False) -> DataFrame:
+    """Headline figures per run: count, mean/median/max views, mean rate, distinct channels.
+
+    ``spread_median`` computes the exact median with the plan that splits a
+    run with very many distinct view counts over tasks.
+    """
     p = run_profile(rows, by) if profile is None else profile
-    median = exact_quantile(rows, by, "view_count", 0.5, "_median")
+    median = exact_quantile(rows, by, "view_count", 0.5, "_median", spread=spread_median)
     out = p.join(median, by, "left")
     return out.select(*by, "total_videos", "avg_views",
                       F.col("_median").cast("bigint").alias("median_views"),

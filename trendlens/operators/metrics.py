@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.numbers import age_value, count_value, round_exact, round_half_even
 from trendlens.functions.text import is_tutorial
 from trendlens.operators.current import current_snapshots
-from trendlens.operators.ranking import rank_desc
+from trendlens.operators.ranking import largest_group, rank_desc
 from trendlens.schemas import RAW_COLUMNS, RUN_KEY
 
 COUNT_COLUMNS = ["view_count", "like_count", "comment_count", "subscriber_count"]
@@ -45,16 +45,26 @@ def add_engagement(coerced: DataFrame) -> DataFrame:
             .withColumn("views_per_day", views_per_day(F.col("view_count"), F.col("days_since_published"))))
 
 
-def add_ranks(df: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
-    """rank_by_views, rank_by_engagement, rank_by_growth within each run."""
-    df = rank_desc(df, by, "view_count", "rank_by_views")
-    df = rank_desc(df, by, "engagement_rate", "rank_by_engagement")
-    return rank_desc(df, by, "views_per_day", "rank_by_growth")
+def add_ranks(df: DataFrame, by: list[str] = RUN_KEY, largest: int | None = None) -> DataFrame:
+    """rank_by_views, rank_by_engagement, rank_by_growth within each run.
 
+    ``largest`` bounds the rows of the biggest run; when it is unknown or
+    large, ranks use the distributed plan that splits a big run over tasks.
+    """
+    df = rank_desc(df, by, "view_count", "rank_by_views", largest)
+    df = rank_desc(df, by, "engagement_rate", "rank_by_engagement", largest)
+    return rank_desc(df, by, "views_per_day", "rank_by_growth", largest)
 
-def analyzed_rows(snapshots: DataFrame) -> DataFrame:
-    """The analyzed rows of every run: current rows, coerced, with metrics and ranks."""
-    return add_ranks(add_engagement(coerce_counts(current_snapshots(snapshots))))
+
+def analyzed_rows(snapshots: DataFrame, largest: int | None = None) -> DataFrame:
+    """The analyzed rows of every run: current rows, coerced, with metrics and ranks.
+
+    The biggest run's size is measured on the stored rows (a two-column
+    scan) unless given; it picks the rank plan.
+    """
+    if largest is None:
+        largest = largest_group(snapshots.select(*RUN_KEY), RUN_KEY)
+    return add_ranks(add_engagement(coerce_counts(current_snapshots(snapshots))), largest=largest)
 
 
 def metric_rows(snapshots: DataFrame) -> DataFrame:

@@ -12,15 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlens.operators.ranking import running_counts
 
-def exact_quantile(df: DataFrame, by: list[str], value: str, q: float, name: str) -> DataFrame:
+
+def exact_quantile(df: DataFrame, by: list[str], value: str, q: float, name: str,
+                   spread: bool = False) -> DataFrame:
+    """Exact interpolated q-quantile of ``value`` per group.
+
+    ``spread=True`` takes the running counts with the range-partitioned plan
+    of ``running_counts``, for groups with very many distinct values.
+    """
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    cum = (counts
-           .withColumn("_hi", F.sum("_c").over(ordered))
-           .withColumn("_n", F.sum("_c").over(whole))
-           .withColumn("_lo", F.col("_hi") - F.col("_c"))
+    if spread:
+        n = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+        cum = running_counts(counts, by, value, descending=False).join(n, by) \
+            .withColumn("_lo", F.col("_before")).withColumn("_hi", F.col("_before") + F.col("_c"))
+    else:
+        ordered = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = (counts
+               .withColumn("_hi", F.sum("_c").over(ordered))
+               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*by)))
+               .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    cum = (cum
            .withColumn("_h", F.lit(q) * (F.col("_n") - 1))
            .withColumn("_fl", F.floor("_h"))
            .withColumn("_ce", F.ceil("_h")))

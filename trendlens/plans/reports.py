@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import aggregates as agg
 from trendlens.operators import reports
+from trendlens.operators.ranking import WINDOW_RANK_MAX_ROWS, largest_group
 from trendlens.operators.recommend import content_recommendations
+from trendlens.schemas import RUN_KEY
 from trendlens.plans.analysis import metric_rows, stop_words
 from trendlens.session import shared_root
 from trendlens.sources.tables import read_table
@@ -15,10 +17,11 @@ from trendlens.sources.tables import read_table
 class RunSections:
     """The per-run sections every report is built from, sharing one analyzed input."""
 
-    def __init__(self, rows: DataFrame, stops: DataFrame):
+    def __init__(self, rows: DataFrame, stops: DataFrame, largest_run: int | None = None):
         self.rows = rows
         self.profile = agg.run_profile(rows)
-        self.summary = agg.summary_stats(rows, profile=self.profile)
+        spread = largest_run is not None and largest_run > WINDOW_RANK_MAX_ROWS
+        self.summary = agg.summary_stats(rows, profile=self.profile, spread_median=spread)
         self.recency = agg.recency_segments(rows, profile=self.profile)
         self.top_views = agg.top_videos_by_views(rows)
         self.top_engagement = agg.top_videos_by_engagement(rows)
@@ -37,7 +40,7 @@ class RunSections:
         """
         shared_root(spark)
         rows = metric_rows(spark, root).checkpoint(eager=True)
-        return cls(rows, stop_words(spark, root))
+        return cls(rows, stop_words(spark, root), largest_group(rows, RUN_KEY))
 
     def insights(self) -> DataFrame:
         return reports.insights(self.summary, self.recency, self.top_views, self.top_engagement, self.keywords,
