@@ -28,6 +28,9 @@ FRAGMENTS = {
     "leaderboard": "leaderboard_rows",
     "keywords": "keyword_rows",
     "summary": "summary_rows",
+    "top_views": "top_views_rows",
+    "top_engagement": "top_engagement_rows",
+    "recommendations": "recommendation_rows",
 }
 
 
