@@ -67,10 +67,10 @@ def test_search_hits_stream_exactly_once(spark):
 def test_backfill_resumes_without_redoing_runs(spark):
     root = data_dir("sf0.01")
     work = tempfile.mkdtemp(prefix="run-")
-    partial = backfill_raw_history(spark, root, out=work, chunks=4, max_chunks=2)
+    partial = backfill_raw_history(spark, root, out=work, days_per_chunk=20, max_chunks=2)
     finished_before = spark.read.parquet(os.path.join(work, "finished_runs")).count()
     assert 0 < partial.count()
-    resumed = backfill_raw_history(spark, root, out=work, chunks=4)
+    resumed = backfill_raw_history(spark, root, out=work, days_per_chunk=20)
     finished = spark.read.parquet(os.path.join(work, "finished_runs"))
     assert finished.count() == finished.distinct().count() > finished_before
     assert _rows(resumed) == _rows(collection.raw_videos(spark, root))

@@ -44,7 +44,8 @@ def video_first_seen(rows: DataFrame) -> DataFrame:
         F.max_by("channel_id", "run_at").alias("channel_id"),
         F.min("run_at").alias("first_run_at"),
         F.max("run_at").alias("last_run_at"),
-        F.count_distinct("run_at").alias("runs"),
+        # Analyzed rows are unique per (niche, run_at, video_id): rows = distinct runs.
+        F.count(F.lit(1)).alias("runs"),
         F.max("view_count").alias("max_views"))
 
 
