@@ -74,3 +74,45 @@ def test_backfill_resumes_without_redoing_runs(spark):
     finished = spark.read.parquet(os.path.join(work, "finished_runs"))
     assert finished.count() == finished.distinct().count() > finished_before
     assert _rows(resumed) == _rows(collection.raw_videos(spark, root))
+
+
+def test_details_upsert_stream_out_of_order(spark):
+    root = data_dir("odd")
+    source = read_table(spark, root, "video_responses")
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    parts = source.randomSplit([0.3, 0.3, 0.4], seed=5)
+    glob = os.path.join(landing, "*", "*.parquet")
+    table, ckpt = os.path.join(work, "details"), os.path.join(work, "ckpt")
+    # Later fetches land first; the first part is then delivered twice.
+    for name, part in (("p2", parts[2]), ("p0", parts[0])):
+        part.write.parquet(os.path.join(landing, name))
+        jobs.upsert_details_stream(spark, glob, table, ckpt)
+    parts[1].write.parquet(os.path.join(landing, "p1"))
+    parts[0].write.parquet(os.path.join(landing, "p0-again"))
+    jobs.upsert_details_stream(spark, glob, table, ckpt, max_files=1)
+    assert _rows(jobs.read_details(spark, table)) == _rows(payloads.video_details(source))
+
+
+def test_running_channel_totals_follow_reloads(spark):
+    from trendlens.operators.metrics import coerce_counts
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    glob = os.path.join(landing, "*", "*.parquet")
+    t = RUN + dt.timedelta(minutes=1)
+    b1 = [snapshot_row("a", channel_title="A", views="10", loaded_at=t),
+          snapshot_row("b", channel_title="A", views="5", loaded_at=t),
+          snapshot_row("c", channel_title="", views="7", loaded_at=t)]
+    b2 = [snapshot_row("a", channel_title="B", views="12", loaded_at=t + dt.timedelta(hours=2)),
+          snapshot_row("b", channel_title="A", views="1", loaded_at=t - dt.timedelta(hours=2))]
+    current, totals, ckpt = (os.path.join(work, p) for p in ("current", "totals", "ckpt"))
+    _land(spark, landing, b1, SNAPSHOT, "b1")
+    jobs.running_totals_stream(spark, glob, current, totals, ckpt, jobs.channel_totals)
+    _land(spark, landing, b2, SNAPSHOT, "b2")
+    jobs.running_totals_stream(spark, glob, current, totals, ckpt, jobs.channel_totals)
+    got = {(r.channel_title, r.total_views, r.video_count)
+           for r in jobs.read_totals(spark, totals, ["channel_title", "total_views", "video_count"]).collect()}
+    assert got == {("A", 5, 1), ("B", 12, 1)}
+    expected = jobs.channel_totals(current_snapshots(spark.createDataFrame(b1 + b2, SNAPSHOT)))
+    assert {(r.channel_title, r.total_views, r.video_count) for r in expected.collect()} == got
+    assert coerce_counts(jobs.read_current(spark, current)).count() == 3

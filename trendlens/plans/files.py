@@ -86,7 +86,8 @@ def newest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     The newest date per niche comes from the partition columns alone; the
     semi join on it lets dynamic partition pruning skip every other folder.
     """
-    stored = spark.read.parquet(path)
+    schema = T.StructType(SNAPSHOT.fields + [T.StructField("report_date", T.StringType())])
+    stored = spark.read.schema(schema).parquet(path)
     newest = stored.groupBy("niche").agg(F.max("report_date").alias("report_date"))
     part = stored.join(small_side(newest), ["niche", "report_date"], "left_semi")
     last = part.groupBy("niche").agg(F.max("run_at").alias("run_at"))
