@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from trendlens.functions.time import utc_date
 from trendlens.operators import metrics
-from trendlens.operators.broadcast import small_side
 from trendlens.operators.current import current_snapshots
 from trendlens.plans.reports import RunSections
 from trendlens.schemas import ANALYZED, RAW_COLUMNS, SNAPSHOT, VIDEO_KEY
@@ -81,15 +80,23 @@ def store_snapshots_by_date(snapshots: DataFrame, path: str) -> None:
 
 
 def newest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Each niche's newest run, reading data only from its newest date partition.
+    """Each niche's newest run, reading data only from its newest date folder.
 
-    The newest date per niche comes from the partition columns alone; the
-    semi join on it lets dynamic partition pruning skip every other folder.
+    The newest date per niche comes from the partition values alone (one
+    row per niche reaches the driver); the rows are then read through a
+    partition filter naming just those folders, so every other folder is
+    pruned before any data is read.
     """
     schema = T.StructType(SNAPSHOT.fields + [T.StructField("report_date", T.StringType())])
     stored = spark.read.schema(schema).parquet(path)
-    newest = stored.groupBy("niche").agg(F.max("report_date").alias("report_date"))
-    part = stored.join(small_side(newest), ["niche", "report_date"], "left_semi")
+    newest = stored.groupBy("niche").agg(F.max("report_date").alias("report_date")).collect()
+    if not newest:
+        return spark.createDataFrame([], "niche string, run_at timestamp, report_date string, video_count bigint")
+    keep = None
+    for row in newest:
+        cond = (F.col("niche") == F.lit(row["niche"])) & (F.col("report_date") == F.lit(row["report_date"]))
+        keep = cond if keep is None else (keep | cond)
+    part = stored.where(keep)
     last = part.groupBy("niche").agg(F.max("run_at").alias("run_at"))
     rows = part.join(last, ["niche", "run_at"], "left_semi")
     return rows.groupBy("niche", "run_at").agg(
