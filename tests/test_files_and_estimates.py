@@ -1,6 +1,5 @@
 """Round trips of awkward text, sketch error bounds, channel components and plan checks."""
 
-import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +11,7 @@ from trendlens.plans import analysis, files, history, reports
 from trendlens.sources.files import read_run_csv, read_run_json, write_run_csv
 from trendlens.sources.store import with_run_id
 from tests.conftest import data_dir
-from tests.helpers import RUN, snapshot_row, snapshots
+from tests.helpers import snapshot_row, snapshots
 
 
 def test_raw_csv_keeps_awkward_text(spark):

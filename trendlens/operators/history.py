@@ -87,3 +87,23 @@ def channel_subscriber_history(stats: DataFrame) -> DataFrame:
                      F.lag("run_at").over(w).alias("prev_run_at"),
                      F.lag("subscriber_count").over(w).alias("prev_subscribers"))
     return h.withColumn("change", F.col("subscriber_count") - F.col("prev_subscribers"))
+
+
+def rising_channels(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k channel titles of each niche's latest run whose total views grew most since
+    the niche's previous run (titles present in both runs; ties by title).
+
+    Only the rows of the two runs compared are grouped.
+    """
+    from trendlens.operators.aggregates import channel_groups
+    pairs = latest_runs(rows).join(previous_runs(rows), ["niche", "run_at"]).where(F.col("prev_run_at").isNotNull())
+    cur_rows = rows.join(pairs.select("niche", "run_at"), ["niche", "run_at"], "left_semi")
+    prev_rows = rows.join(pairs.select("niche", F.col("prev_run_at").alias("run_at")), ["niche", "run_at"], "left_semi")
+    cur = channel_groups(cur_rows).select("niche", "run_at", "channel_title", "total_views")
+    prev = channel_groups(prev_rows).select("niche", F.col("run_at").alias("prev_run_at"), "channel_title",
+                                            F.col("total_views").alias("prev_total_views"))
+    j = cur.join(pairs, ["niche", "run_at"]).join(prev, ["niche", "prev_run_at", "channel_title"])
+    j = j.withColumn("views_gained", F.col("total_views") - F.col("prev_total_views"))
+    out = top_k(j, ["niche"], [F.col("views_gained").desc(), F.col("channel_title").asc()], k)
+    return out.select("niche", "run_at", F.col("pos").cast("int"), "channel_title", "total_views", "prev_run_at",
+                      "prev_total_views", "views_gained")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendlens.operators import aggregates as agg
 from trendlens.operators import compare, history, quality, sketches
@@ -93,3 +92,7 @@ def approx_top_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_identity_components(spark: SparkSession, root: str) -> DataFrame:
     return channel_components(snapshots(spark, root))
+
+
+def rising_channels(spark: SparkSession, root: str) -> DataFrame:
+    return history.rising_channels(metric_rows(spark, root))
