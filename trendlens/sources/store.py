@@ -76,3 +76,17 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, keys: lis
     # Materialise before overwriting the folders the merge read from.
     merged = merged.checkpoint(eager=True)
     write_runs(merged, path)
+
+
+def write_days(df: DataFrame, path: str) -> None:
+    """Write a small per-run report table partitioned by UTC run day (all niches of a day
+    in one folder), replacing only the days ``df`` holds.
+
+    Report tables hold a bounded number of rows per run, so a day folder stays
+    small at any catalogue size while a full rebuild writes one folder per day.
+    """
+    from trendlens.functions.time import utc_date
+    dated = df.withColumn("run_date", F.date_format(utc_date(F.col("run_at")), "yyyy-MM-dd"))
+    order = [F.col("run_date"), F.col("niche"), F.col("run_at")]
+    dated.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite") \
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
