@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference statement."""
+"""Comparing a Spark result with the rows of a DuckDB statement."""
 
 from __future__ import annotations
 
@@ -60,13 +60,13 @@ def _same(a, b, tol):
     return a == b
 
 
-def assert_same_rows(spark_df, reference: pd.DataFrame, key: list[str], tol: float = 1e-9):
-    """Spark rows equal the reference rows (as multisets ordered by key)."""
+def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str], tol: float = 1e-9):
+    """Spark rows equal the expected rows (as multisets ordered by key)."""
     got = spark_df.toPandas()
     cols = list(got.columns)
-    assert sorted(cols) == sorted(reference.columns), (cols, list(reference.columns))
+    assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
     g = sorted(rows_of(got, cols), key=lambda r: tuple(str(r[cols.index(k)]) for k in key))
-    e = sorted(rows_of(reference, cols), key=lambda r: tuple(str(r[cols.index(k)]) for k in key))
+    e = sorted(rows_of(expected, cols), key=lambda r: tuple(str(r[cols.index(k)]) for k in key))
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     bad = [(x, y) for x, y in zip(g, e) if not all(_same(p, q, tol) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
