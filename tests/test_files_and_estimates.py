@@ -118,3 +118,25 @@ def test_no_python_udfs_and_no_single_partition_windows(spark):
         plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SinglePartition" not in plan
+
+
+def test_frequent_words_within_bounds(spark):
+    from trendlens.operators import aggregates as agg
+    root = data_dir("sf0.01")
+    tokens = agg.title_tokens(analysis.metric_rows(spark, root), analysis.stop_words(spark, root))
+    exact = {(r.niche, r.word): r.n for r in tokens.groupBy("niche", "word").agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {r.niche: r.n for r in tokens.groupBy("niche").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = sketches.frequent_words(tokens).collect()
+    returned = {(r.niche, r.word) for r in got}
+    for r in got:
+        assert abs(r["count"] - exact[(r.niche, r.word)]) <= 0.001 * totals[r.niche]
+    for (niche, word), n in exact.items():
+        if n > 0.05 * totals[niche]:
+            assert (niche, word) in returned
+    by_niche = {}
+    for r in got:
+        by_niche.setdefault(r.niche, []).append(r)
+    for rows in by_niche.values():
+        rows.sort(key=lambda r: r.pos)
+        assert [r.pos for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 20
+        assert all((a["count"], b.word) >= (b["count"], a.word) for a, b in zip(rows, rows[1:]))

@@ -2,7 +2,7 @@
 
 Distinct counts use mergeable HLL sketches (exact while a sketch is still in
 its small-set mode); quantiles use Spark's approximate percentile with a rank
-error far inside one percent.
+error far inside one percent; frequent words use a frequent-items sketch.
 """
 
 from __future__ import annotations
@@ -47,13 +47,20 @@ def approx_engagement_p90(rows: DataFrame) -> DataFrame:
         F.percentile_approx("engagement_rate", 0.9, PERCENTILE_ACCURACY).alias("p90"))
 
 
-def frequent_words(tokens: DataFrame, k: int = 20) -> DataFrame:
-    """Up to k most frequent words per niche over all runs.
+# Items a frequent-items sketch tracks per group; its count error is at most
+# about 3.5 / (tracked items, rounded up to a power of two) of the group total.
+FREQUENT_ITEMS_TRACKED = 10_000
 
-    Counts are combined per task before the shuffle and spill when large, so
-    memory stays bounded however many runs a niche has; the counts returned
-    are exact, which is within any error bound.
+
+def frequent_words(tokens: DataFrame, k: int = 20, tracked: int = FREQUENT_ITEMS_TRACKED) -> DataFrame:
+    """Up to k most frequent words per niche over all runs, from a frequent-items sketch.
+
+    Each task keeps one bounded sketch per niche and sketches are merged after
+    the shuffle, so memory does not grow with the number of runs or words.
+    Positions follow the estimated count, ties by word.
     """
-    counts = tokens.groupBy("niche", "word").agg(F.count(F.lit(1)).alias("count"))
-    out = top_k(counts, ["niche"], [F.col("count").desc(), F.col("word").asc()], k)
+    top = tokens.groupBy("niche").agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("_top"))
+    items = top.select("niche", F.explode("_top").alias("_i")) \
+               .select("niche", F.col("_i.item").alias("word"), F.col("_i.count").cast("bigint").alias("count"))
+    out = top_k(items, ["niche"], [F.col("count").desc(), F.col("word").asc()], k)
     return out.select("niche", F.col("pos").cast("int"), "word", "count")
