@@ -73,3 +73,26 @@ def test_spread_quantile_equals_window_quantile(spark):
         b = {r.g: r.p for r in exact_quantile(df, ["g"], "v", q, "p", spread=True).collect()}
         assert a == b
         assert abs(a["hot"] - brute_quantile([v for g, v in rows if g == "hot"], q)) < 1e-9
+
+
+def test_outlier_rule_matches_quantile_definition(spark):
+    from tests.helpers import snapshot_row, snapshots
+    from trendlens.operators import aggregates as agg
+    from trendlens.operators.metrics import metric_rows
+    rnd = random.Random(5)
+    rows = []
+    for run in range(40):
+        n = rnd.randint(1, 25)
+        top = rnd.choice([3, 5, 9])
+        for i in range(n):
+            likes = str(top if rnd.random() < 0.3 else rnd.randint(0, top))
+            rows.append(snapshot_row(f"v{run}_{i}", likes=likes, views="100", niche=f"n{run}"))
+    df = metric_rows(snapshots(spark, rows))
+    fast = {r.niche: (r.video_id, r.engagement_rate) for r in agg.engagement_outlier(df).collect()}
+    above = agg.above_p90_engagement(df).collect()
+    slow = {}
+    for r in above:
+        best = slow.get(r.niche)
+        if best is None or (-r.engagement_rate, r.video_id) < (-best[1], best[0]):
+            slow[r.niche] = (r.video_id, r.engagement_rate)
+    assert fast == slow

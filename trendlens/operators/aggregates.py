@@ -49,7 +49,10 @@ def run_profile(rows: DataFrame, by: list[str] = RUN_KEY, min_tutorials: int = 5
         F.count_if(recent).alias("recent_count"),
         F.sum(F.when(recent, F.col("view_count"))).alias("_recent_sum"),
         F.min_by(F.struct("video_id", "channel_title", "view_count"),
-                 F.struct(-F.col("view_count"), F.col("video_id"))).alias("top_video"))
+                 F.struct(-F.col("view_count"), F.col("video_id"))).alias("top_video"),
+        F.max("engagement_rate").alias("top_rate"),
+        F.min_by(F.struct("video_id", "title", "engagement_rate"),
+                 F.struct(-F.col("engagement_rate"), F.col("video_id"))).alias("top_engaged"))
     fires = ((F.col("tutorial_count") >= min_tutorials) & F.col("other_avg").isNotNull()
              & (F.col("tutorial_avg") > F.col("other_avg") * tutorial_margin))
     return (g.withColumn("fires", F.coalesce(fires, F.lit(False)))
@@ -168,12 +171,24 @@ def above_p90_engagement(rows: DataFrame, p90: DataFrame | None = None, by: list
     return rows.join(p90, by).where(F.col("engagement_rate") > F.col("p90"))
 
 
-def engagement_outlier(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
-    """The most engaging row above the run's 0.9 quantile (ties by video_id)."""
-    above = above_p90_engagement(rows, by=by)
-    best = F.min_by(F.struct("video_id", "title", "engagement_rate"),
-                    F.struct(-F.col("engagement_rate"), F.col("video_id"))).alias("_b")
-    return above.groupBy(*by).agg(best).select(*by, "_b.video_id", "_b.title", "_b.engagement_rate")
+def engagement_outlier(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None,
+                       q: float = 0.9) -> DataFrame:
+    """The most engaging row above the run's exact q-quantile of rate (ties by video_id).
+
+    With the n rates sorted, the interpolated quantile at h = q * (n - 1)
+    equals the maximum exactly when position floor(h) lies in the block of
+    maximal rates; so a row lies strictly above it iff
+    floor(h) < n - (rows at the maximum).  That needs the run profile and one
+    count instead of a full quantile.
+    """
+    p = run_profile(rows, by) if profile is None else profile
+    top = p.select(*by, "top_rate")
+    at_max = rows.join(top, by).where(F.col("engagement_rate") == F.col("top_rate")) \
+                 .groupBy(*by).agg(F.count(F.lit(1)).alias("_at_max"))
+    j = p.join(at_max, by)
+    above = F.floor(F.lit(q) * (F.col("total_videos") - 1)) < F.col("total_videos") - F.col("_at_max")
+    return j.where(above).select(*by, "top_engaged.video_id", "top_engaged.title",
+                                 "top_engaged.engagement_rate")
 
 
 def recent_avg_views(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def content_recommendations(rows: DataFrame, stop_words: DataFrame, by: list[str
                     F.col("top_video.view_count").alias("top_views"),
                     F.col("recent_avg_views").alias("recent_avg"))
     kw = agg.top_keyword_list(keywords, by=by)
-    out = agg.engagement_outlier(rows, by).select(*by, F.col("title").alias("out_title"),
+    out = agg.engagement_outlier(rows, by, profile=p).select(*by, F.col("title").alias("out_title"),
                                                   F.col("engagement_rate").alias("out_rate"))
     j = base.join(kw, by, "left").join(out, by, "left")
     rules = F.array(
