@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import aggregates as agg
 from trendlens.operators import metrics
+from trendlens.operators.ranking import WINDOW_RANK_MAX_ROWS, largest_group
 from trendlens.operators.recommend import content_recommendations as _recommendations
+from trendlens.schemas import RUN_KEY
 from trendlens.sources.tables import read_table
 
 
@@ -32,7 +34,10 @@ def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
-    return agg.summary_stats(metric_rows(spark, root))
+    """Headline figures per run; the exact median switches to the spread plan when the
+    largest run (measured on two columns of the stored rows) is very large."""
+    largest = largest_group(snapshots(spark, root).select(*RUN_KEY), RUN_KEY)
+    return agg.summary_stats(metric_rows(spark, root), spread_median=largest > WINDOW_RANK_MAX_ROWS)
 
 
 def recency_segments(spark: SparkSession, root: str) -> DataFrame:
