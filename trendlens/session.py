@@ -9,9 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "trendlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session tuned for the report jobs: AQE on, UI off, UTC clock."""
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """A session tuned for the report jobs: AQE on, UI off, UTC clock.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and job output
+    (``spark.checkpoint.dir``); it can only be set when the session starts.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (builder
@@ -28,20 +34,21 @@ def build_session(app_name: str = "trendlens", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only a
+    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only a
     local-mode session without either gets a private folder of its own,
     because there every task runs on this machine.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = current.get() if current.isDefined() else None
     if not base:
-        base = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = base.get() if base.isDefined() else None
+        base = context_dir
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir must name a shared folder")
         base = tempfile.mkdtemp(prefix="trendlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
