@@ -24,6 +24,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds any entry other than hidden or marker files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+
+
 def with_run_id(df: DataFrame) -> DataFrame:
     return df.withColumn("run_id", utc_stamp(F.col("run_at")))
 
@@ -57,6 +67,25 @@ def read_runs(spark: SparkSession, path: str, schema: StructType | None = None,
     return r.load(path)
 
 
+def touched_runs(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Rows of the run-partitioned table at ``path`` for the runs present in ``batch``.
+
+    The run list (one row per run, so bounded by the run count) becomes a
+    partition filter, so only those run folders are listed and read; the
+    semi join then keeps exactly the batch's runs.
+    """
+    runs = with_run_id(batch.select("niche", "run_at")).select(*PARTITIONS).distinct()
+    listed = runs.collect()
+    stored = read_runs(spark, path)
+    if not listed:
+        return stored.limit(0)
+    niches = sorted({r["niche"] for r in listed})
+    run_ids = sorted({r["run_id"] for r in listed})
+    pruned = stored.where(F.col("niche").isin(niches) & F.col("run_id").isin(run_ids))
+    return pruned.join(F.broadcast(spark.createDataFrame(listed, "niche string, run_id string")),
+                       PARTITIONS, "left_semi")
+
+
 def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str],
                   order: list[str]) -> None:
     """Merge ``incoming`` into the run-partitioned table at ``path``, keeping per key
@@ -67,9 +96,8 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, keys: lis
     table unchanged; a batch replayed after a failure is harmless.
     """
     batch = with_run_id(latest_per_key(incoming, keys, order))
-    if path_exists(spark, path):
-        touched = batch.select(*PARTITIONS).distinct()
-        existing = read_runs(spark, path).join(touched, PARTITIONS, "left_semi").select(*batch.columns)
+    if has_data(spark, path):
+        existing = touched_runs(spark, path, incoming).select(*batch.columns)
         merged = latest_per_key(existing.unionByName(batch), keys + ["run_id"], order)
     else:
         merged = batch

@@ -18,7 +18,7 @@ from trendlens.operators import aggregates as agg
 from trendlens.operators.metrics import coerce_counts
 from trendlens.schemas import RAW_COLUMNS, SEARCH_RESPONSES, SNAPSHOT, VIDEO_KEY, VIDEO_RESPONSES
 from trendlens.sources import payloads
-from trendlens.sources.store import PARTITIONS, path_exists, read_runs, upsert_latest, with_run_id, write_runs
+from trendlens.sources.store import path_exists, read_runs, touched_runs, upsert_latest, write_runs
 
 SNAPSHOT_ORDER = ["loaded_at"] + [c for c in RAW_COLUMNS if c != "video_id"]
 
@@ -84,8 +84,7 @@ def append_hits_stream(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def _touched_current(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    touched = with_run_id(batch).select(*PARTITIONS).distinct()
-    return read_runs(spark, table).join(touched, PARTITIONS, "left_semi").select(*[f.name for f in SNAPSHOT.fields])
+    return touched_runs(spark, table, batch).select(*[f.name for f in SNAPSHOT.fields])
 
 
 def channel_totals(current: DataFrame) -> DataFrame:
