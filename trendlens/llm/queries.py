@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import language, packing, quality, token_counts
+from trendlens.llm import chat, language, packing, quality, token_counts
 from trendlens.llm.samples import fold
 
 
@@ -39,3 +39,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.count_tokens(table(spark, folder, "documents"))
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Sizes and digests of every conversation's training text, taken from what reads back out of it."""
+    records = chat.canonical_turns(chat.conversation_records(rows))
+    done = chat.format_turns(records).select("conv_id", "formatted", "loss_mask")
+    read = done.select("conv_id", "formatted", chat.read_turns().alias("turns"), chat.trained_text().alias("trained"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
