@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import chat, language, packing, quality, token_counts
+from trendlens.llm import boilerplate, chat, contamination, language, main_text, packing, quality, token_counts
 from trendlens.llm.samples import fold
 
 
@@ -51,3 +51,20 @@ def formatted_conversations(rows: DataFrame) -> DataFrame:
                        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
                        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def shared_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more sites share."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return boilerplate.remove_widespread_lines(docs).select("doc_id", "text", "removed_lines")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where the overlap is."""
+    return contamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    pages = table(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.learn_scores(pages))
