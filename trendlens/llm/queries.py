@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import boilerplate, chat, contamination, language, main_text, packing, quality, token_counts
+from trendlens.llm import boilerplate, chat, contamination, language, main_text, packing, quality, similar_documents, token_counts
 from trendlens.llm.samples import fold
 
 
@@ -68,3 +68,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every stored web page."""
     pages = table(spark, folder, "pages")
     return main_text.extract_main_text(pages, main_text.learn_scores(pages))
+
+
+def similar_documents_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_documents.similar_groups(table(spark, folder, "documents"))

@@ -117,10 +117,10 @@ def shingles(found: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]
             own = np.unique(windows[at:at + n - size + 1])
         elif n:
             own = found.hash[at:at + n]
-            value = np.uint64(n)
-            for x in own:
-                value = mix(np.array([value], np.uint64) ^ x * _STEPS[0])[0]
-            own = np.array([value], np.uint64)
+            value = np.array([n], np.uint64)
+            for k in range(n):
+                value = mix(value ^ own[k:k + 1] * _STEPS[0])
+            own = value
         else:
             continue
         out.append(own)
