@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from trendlens.session import shared_root
 
 
-def _stars(edges: DataFrame, upward: bool) -> DataFrame:
+LINKS_PER_TASK = 250_000
+
+
+def _stars(edges: DataFrame, upward: bool, tasks: int) -> DataFrame:
     """Join each node's greater (``upward``) or smaller neighbours to the least node near it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if upward else edges
     least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -16,7 +19,7 @@ def _stars(edges: DataFrame, upward: bool) -> DataFrame:
     moved = near.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     if not upward:
         moved = moved.unionByName(least.select("a", F.col("low").alias("b")))
-    return moved.where(F.col("a") != F.col("b")).distinct()
+    return moved.where(F.col("a") != F.col("b")).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        links = _stars(_stars(links, upward=True), upward=False).checkpoint()
+        # A task for every so many links: rounds over a small graph write few and small files.
+        tasks = state[0] // LINKS_PER_TASK + 1
+        links = _stars(_stars(links.coalesce(tasks), True, tasks), False, tasks).checkpoint()
     roots = links.select(F.col("b").alias("a"), "b").distinct()
     found = links.unionByName(roots).unionByName(alone)
     return found.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

@@ -5,33 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.operators.components import connected_components
 
-def channel_components(snapshots: DataFrame, max_rounds: int = 50) -> DataFrame:
+
+def channel_components(snapshots: DataFrame) -> DataFrame:
     """Components of the graph linking each channel id to the titles it was seen with.
 
-    Min-label propagation: every id starts with itself as label; a title takes
-    the least label of its ids, an id the least label of its titles, until no
-    label changes.  Each round is checkpointed so the plan stays short.  The
-    final label is the smallest id of the component.
+    The component is named by its smallest id.  An id never seen with a title is
+    a component of its own.
     """
     ok = lambda c: F.col(c).isNotNull() & (F.col(c) != "")
-    edges = snapshots.where(ok("channel_id") & ok("channel_title")) \
-                     .select("channel_id", "channel_title").distinct().checkpoint()
-    ids = snapshots.where(ok("channel_id")).select("channel_id").distinct()
-    labels = ids.select("channel_id", F.col("channel_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        title_label = edges.join(labels, "channel_id").groupBy("channel_title").agg(F.min("label").alias("tl"))
-        proposed = edges.join(title_label, "channel_title").groupBy("channel_id").agg(F.min("tl").alias("pl"))
-        new = labels.join(proposed, "channel_id", "left") \
-                    .select("channel_id", F.least("label", F.coalesce("pl", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "channel_id") \
-                     .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    id_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids_in_component"))
-    title_counts = edges.join(labels, "channel_id").select("label", "channel_title").distinct() \
-                        .groupBy("label").agg(F.count(F.lit(1)).alias("titles_in_component"))
-    return labels.join(id_counts, "label").join(title_counts, "label", "left").select(
-        "channel_id", F.col("label").alias("component_id"), "ids_in_component",
-        F.coalesce(F.col("titles_in_component"), F.lit(0).cast("bigint")).alias("titles_in_component"))
+    seen = snapshots.where(ok("channel_id")).select("channel_id", F.when(ok("channel_title"), F.col("channel_title")).alias("title")).distinct()
+    # Ids sort before titles, so the least node of a component is its smallest id.
+    edges = seen.select(F.concat(F.lit("0"), "channel_id").alias("a"),
+                        F.coalesce(F.concat(F.lit("1"), "title"), F.concat(F.lit("0"), "channel_id")).alias("b"))
+    found = connected_components(edges).select(F.substr("node", F.lit(1), F.lit(1)).alias("kind"), F.substr("node", F.lit(2)).alias("name"),
+                                               F.substr("component", F.lit(2)).alias("component_id"))
+    sizes = found.groupBy("component_id").agg(F.count_if(F.col("kind") == "0").alias("ids_in_component"),
+                                              F.count_if(F.col("kind") == "1").alias("titles_in_component"))
+    return found.where("kind = '0'").join(sizes, "component_id").select(
+        F.col("name").alias("channel_id"), "component_id", "ids_in_component", "titles_in_component")
