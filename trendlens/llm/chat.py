@@ -101,8 +101,8 @@ def conversation_records(rows: DataFrame) -> DataFrame:
 
 
 def _escape(text: Column, more: str = "") -> Column:
-    """A backslash goes before every backslash, # and end mark (and ``more``), so no text holds a mark."""
-    return F.regexp_replace(text, r"([\\#" + more + r"]|<(?=/turn>))", r"\\$1")
+    """A backslash goes before every backslash and # (and ``more``) and into end marks, so no text holds a mark."""
+    return F.regexp_replace(text, r"([\\#" + more + r"]|(?<=<)/(?=turn>))", r"\\$1")
 
 
 def _unescape(text: Column) -> Column:
