@@ -16,27 +16,24 @@ def brute_rank(values):
 def test_rank_ties_and_nulls(spark):
     rows = [("a", i, v) for i, v in enumerate([9, 5, 5, 1, None])] + [("b", 10, 3)]
     df = spark.createDataFrame(rows, "g string, id int, v long")
-    for largest in (1, None):
-        got = {r.id: r.r for r in rank_desc(df, ["g"], "v", "r", largest=largest).collect()}
-        assert [got[i] for i in range(5)] == [1, 2, 2, 4, 5]
-        assert got[10] == 1
+    got = {r.id: r.r for r in rank_desc(df, ["g"], "v", "r").collect()}
+    assert [got[i] for i in range(5)] == [1, 2, 2, 4, 5]
+    assert got[10] == 1
 
 
-def test_distributed_rank_equals_window_rank(spark):
+def test_rank_of_a_group_spread_over_tasks(spark):
     rnd = random.Random(7)
     # One big group spread over several range slices, plus small ones.
     rows = [("hot", i, rnd.choice([None] + list(range(60)))) for i in range(3000)]
     rows += [(f"g{k}", 10_000 + k * 10 + j, rnd.randint(0, 5)) for k in range(20) for j in range(5)]
     df = spark.createDataFrame(rows, "g string, id int, v long").repartition(5)
-    window = {r.id: r.r for r in rank_desc(df, ["g"], "v", "r", largest=1).collect()}
-    spread = {r.id: r.r for r in rank_desc(df, ["g"], "v", "r").collect()}
-    assert window == spread
+    got = {r.id: r.r for r in rank_desc(df, ["g"], "v", "r").collect()}
     by_group = {}
     for g, i, v in rows:
         by_group.setdefault(g, []).append((i, v))
     for g, items in by_group.items():
         expect = brute_rank([v for _, v in items])
-        assert [window[i] for i, _ in items] == expect
+        assert [got[i] for i, _ in items] == expect
 
 
 def test_top_k_per_group(spark):

@@ -4,8 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from trendlens.operators.current import current_snapshots
 from trendlens.plans import collection
+from trendlens.plans import pipeline
 from trendlens.plans.pipeline import backfill_raw_history
 from trendlens.schemas import SNAPSHOT
 from trendlens.sources import payloads
@@ -64,10 +67,21 @@ def test_search_hits_stream_exactly_once(spark):
     assert _rows(spark.read.parquet(out)) == _rows(payloads.search_hits(source))
 
 
-def test_backfill_resumes_without_redoing_runs(spark):
+def test_backfill_resumes_without_redoing_runs(spark, monkeypatch):
     root = data_dir("sf0.01")
     work = tempfile.mkdtemp(prefix="run-")
-    partial = backfill_raw_history(spark, root, out=work, days_per_chunk=20, max_chunks=2)
+    write, written = pipeline.write_raw_videos, []
+
+    def write_twice(raw, path):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        written.append(path)
+        write(raw, path)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(pipeline, "write_raw_videos", write_twice)
+        backfill_raw_history(spark, root, out=work, days_per_chunk=20)
+    partial = spark.read.parquet(os.path.join(work, "raw"))
     finished_before = spark.read.parquet(os.path.join(work, "finished_runs")).count()
     assert 0 < partial.count()
     resumed = backfill_raw_history(spark, root, out=work, days_per_chunk=20)

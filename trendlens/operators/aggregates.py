@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import mean_of_hundredths
 from trendlens.functions.text import is_tutorial, title_words
-from trendlens.operators.broadcast import small_side
 from trendlens.operators.quantiles import exact_quantile
 from trendlens.operators.ranking import top_k
 from trendlens.schemas import RUN_KEY
@@ -56,7 +55,8 @@ def run_profile(rows: DataFrame, by: list[str] = RUN_KEY, min_tutorials: int = 5
     fires = ((F.col("tutorial_count") >= min_tutorials) & F.col("other_avg").isNotNull()
              & (F.col("tutorial_avg") > F.col("other_avg") * tutorial_margin))
     return (g.withColumn("fires", F.coalesce(fires, F.lit(False)))
-             .withColumn("lift", F.col("tutorial_avg") / F.greatest(F.col("other_avg"), F.lit(0.01)))
+             .withColumn("lift", F.when(F.col("other_avg").isNotNull(),
+                                        F.col("tutorial_avg") / F.greatest(F.col("other_avg"), F.lit(0.01))))
              .withColumn("recent_avg_views",
                          F.when(F.col("recent_count") > 0,
                                 F.expr("_recent_sum div recent_count")))
@@ -79,15 +79,14 @@ def upload_trend(rows: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
     return out.select(*by, "week_bucket", label.alias("label"), "upload_count")
 
 
-def summary_stats(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None,
-                  spread_median: bool = False) -> DataFrame:
+def summary_stats(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame | None = None) -> DataFrame:
     """Headline figures per run: count, mean/median/max views, mean rate, distinct channels.
 
-    ``spread_median`` computes the exact median with the plan that splits a
-    run with very many distinct view counts over tasks.
+    A run may have very many distinct view counts, so its exact median is
+    found by tasks that each hold a slice of them.
     """
     p = run_profile(rows, by) if profile is None else profile
-    median = exact_quantile(rows, by, "view_count", 0.5, "_median", spread=spread_median)
+    median = exact_quantile(rows, by, "view_count", 0.5, "_median", spread=True)
     out = p.join(median, by, "left")
     return out.select(*by, "total_videos", "avg_views",
                       F.col("_median").cast("bigint").alias("median_views"),
@@ -115,7 +114,7 @@ def title_tokens(rows: DataFrame, stop_words: DataFrame, by: list[str] = RUN_KEY
     """One row per keyword token occurrence: (by.., video_id, view_count, token_pos, word)."""
     toks = rows.select(*by, "video_id", "view_count",
                        F.posexplode(title_words(F.col("title"))).alias("token_pos", "word"))
-    return toks.join(small_side(stop_words.select("word")), "word", "left_anti")
+    return toks.join(stop_words.select("word"), "word", "left_anti")
 
 
 def trending_keywords(rows: DataFrame, stop_words: DataFrame, top_n: int = 20,

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import phrase_terms
 from trendlens.functions.numbers import count_value
 from trendlens.functions.time import age_days, parse_iso_instant
-from trendlens.operators.broadcast import small_side
 from trendlens.operators.ranking import top_k
 from trendlens.schemas import RAW_COLUMNS, RUN_KEY
 
-LOOKBACK = "INTERVAL 90 DAYS"
+LOOKBACK_DAYS = 90
+
+
+def _recent(published: Column) -> Column:
+    """Published at most 90 times 24 hours before the run, whatever clock changes lie between."""
+    return F.unix_micros(published) >= F.unix_micros("run_at") - LOOKBACK_DAYS * 86_400 * 1_000_000
 
 
 def first_keyword(hits: DataFrame) -> DataFrame:
@@ -92,9 +96,9 @@ def keyword_search(current: DataFrame, terms: DataFrame, k: int = 50) -> DataFra
                          F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("_tok"),
                          count_value(F.col("view_count")).alias("view_count"),
                          published.alias("_pub")) \
-                 .where(F.col("_tok").isNotNull() & (F.col("_pub") >= F.col("run_at") - F.expr(LOOKBACK)))
+                 .where(F.col("_tok").isNotNull() & _recent(F.col("_pub")))
     phrases = terms.select("niche", "keyword_pos", "keyword", phrase_terms(F.col("keyword")).alias("_terms"))
-    matched = cat.join(small_side(phrases), "niche") \
+    matched = cat.join(phrases, "niche") \
                  .where(F.forall("_terms", lambda t: F.array_contains(F.col("_tok"), t)))
     out = top_k(matched, RUN_KEY + ["keyword_pos"], [F.col("view_count").desc(), F.col("video_id").asc()],
                 k, pos="hit_pos")
@@ -106,7 +110,7 @@ def published_within(current: DataFrame) -> DataFrame:
     """Rows published at or after run_at minus 90 days (later than the run is kept)."""
     ts = parse_iso_instant(F.col("published_at"))
     return current.select("niche", "run_at", "video_id", ts.alias("published_ts")) \
-                  .where(F.col("published_ts") >= F.col("run_at") - F.expr(LOOKBACK))
+                  .where(_recent(F.col("published_ts")))
 
 
 def run_ages(current: DataFrame) -> DataFrame:

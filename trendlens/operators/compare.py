@@ -79,4 +79,4 @@ def keyword_lift(rows: DataFrame, keywords: DataFrame) -> DataFrame:
     avg_without = F.try_divide(F.col("_sum") - s_with, F.col("_n") - n_with) / 100.0
     return j.select(*RUN_KEY, "pos", "word", n_with.alias("videos_with"),
                     avg_with.alias("avg_with"), avg_without.alias("avg_without"),
-                    (avg_with / F.greatest(avg_without, F.lit(0.01))).alias("lift"))
+                    F.when(avg_without.isNotNull(), avg_with / F.greatest(avg_without, F.lit(0.01))).alias("lift"))

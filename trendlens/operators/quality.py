@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trendlens.schemas import RUN_KEY
 
-DIGITS = r"^[0-9]+$"
-ONE_DECIMAL = r"^[0-9]+(\.[0-9])?$"
-ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?$"
+DIGITS = r"^[0-9]+\z"
+ONE_DECIMAL = r"^[0-9]+(\.[0-9])?\z"
+ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def _fails_pattern(c: str, pattern: str):

@@ -1,12 +1,9 @@
 """Ranks and per-group top-k.
 
-``rank_desc`` has two plans.  When every group is small it is a window
-partitioned by group.  When a group may be huge (one run holding a large
-share of all rows), it counts rows per distinct value, range-partitions the
-counts so a big group is spread over many tasks, takes running counts inside
-each task plus the totals of the earlier tasks, and joins the resulting rank
-back by value.  Both give 1 plus the number of rows with a strictly greater
-value; NULLs rank after every value.
+A group may be huge (one run holding a large share of all rows), so ``rank_desc``
+counts rows per distinct value, range-partitions the counts over tasks, takes
+running counts inside each task plus the totals of the earlier tasks, and joins
+the resulting rank back by value.
 """
 
 from __future__ import annotations
@@ -14,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups up to this many rows are ranked with a single window per group.
-WINDOW_RANK_MAX_ROWS = 2_000_000
-
 
 def _order(value: str, descending: bool) -> Column:
     return F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
@@ -42,22 +36,8 @@ def running_counts(counts: DataFrame, by: list[str], value: str, descending: boo
                 .select(*by, value, "_c", (F.col("_off") + F.col("_local")).alias("_before"))
 
 
-def largest_group(df: DataFrame, by: list[str]) -> int:
-    """Row count of the largest group (one small aggregation)."""
-    top = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    return int(top or 0)
-
-
-def rank_desc(df: DataFrame, by: list[str], value: str, name: str, largest: int | None = None,
-              window_max_rows: int = WINDOW_RANK_MAX_ROWS) -> DataFrame:
-    """1 plus the number of rows of the group with a strictly greater value; NULLs rank last.
-
-    ``largest`` is the size of the biggest group if known; groups within
-    ``window_max_rows`` use one window, bigger ones the distributed plan.
-    """
-    if largest is not None and largest <= window_max_rows:
-        w = Window.partitionBy(*by).orderBy(F.col(value).desc_nulls_last())
-        return df.withColumn(name, F.rank().over(w).cast("bigint"))
+def rank_desc(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
+    """1 plus the number of rows of the group with a strictly greater value; NULLs rank last."""
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
     ranks = running_counts(counts, by, value, descending=True) \
         .select(*[F.col(b).alias(f"_r_{b}") for b in by], F.col(value).alias("_r_v"),

@@ -87,7 +87,7 @@ def quarantine_bad_payloads(spark: SparkSession, root: str, out: str | None = No
                                           read_table(spark, root, "video_responses"),
                                           read_table(spark, root, "channel_responses"))
     rejected.write.mode("overwrite").partitionBy("source").parquet(out)
-    return spark.read.parquet(out).select("source", "row_key", "niche", "run_at", "reason")
+    return spark.read.schema(rejected.schema).parquet(out).select("source", "row_key", "niche", "run_at", "reason")
 
 
 def _current(spark, root):

@@ -75,7 +75,7 @@ def insights_json_roundtrip(spark: SparkSession, root: str, out: str | None = No
 def store_snapshots_by_date(snapshots: DataFrame, path: str) -> None:
     """Store raw rows partitioned by niche and UTC report date (YYYYMMDD)."""
     dated = snapshots.withColumn("report_date", F.date_format(utc_date(F.col("run_at")), "yyyyMMdd"))
-    dated.repartitionByRange("niche", "report_date").write.mode("overwrite") \
+    dated.repartitionByRange("niche", "report_date", "video_id").write.mode("overwrite") \
          .option("partitionOverwriteMode", "dynamic").partitionBy("niche", "report_date").parquet(path)
 
 
@@ -110,13 +110,11 @@ def latest_snapshot(spark: SparkSession, root: str, store: str | None = None) ->
 
 
 def merge_raw_loads(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Upsert the raw loads into the current raw table; a second pass over the same loads
-    changes nothing."""
+    """Upsert the raw loads into the current raw table; repeating it changes nothing."""
     table = table or job_dir(spark, "current_raw")
     loads = read_table(spark, root, "video_snapshots")
     order = ["loaded_at"] + [c for c in RAW_COLUMNS if c != "video_id"]
     upsert_latest(spark, loads, table, VIDEO_KEY, order)
-    upsert_latest(spark, loads, table, VIDEO_KEY, order)
     return read_current_raw(spark, table)
 
 

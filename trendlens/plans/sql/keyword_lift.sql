@@ -10,6 +10,6 @@ w AS (SELECT k.niche, k.run_at, k.pos, k.word,
 SELECT w.niche, w.run_at, w.pos, w.word, w.videos_with,
        CASE WHEN w.videos_with > 0 THEN w.s_with / w.videos_with / 100.0 END AS avg_with,
        CASE WHEN t.n - w.videos_with > 0 THEN (t.s - w.s_with) / (t.n - w.videos_with) / 100.0 END AS avg_without,
-       (CASE WHEN w.videos_with > 0 THEN w.s_with / w.videos_with / 100.0 END)
+       (CASE WHEN w.videos_with > 0 AND t.n > w.videos_with THEN w.s_with / w.videos_with / 100.0 END)
          / greatest(CASE WHEN t.n - w.videos_with > 0 THEN (t.s - w.s_with) / (t.n - w.videos_with) / 100.0 END, 0.01) AS lift
 FROM w JOIN t ON t.niche = w.niche AND t.run_at = w.run_at

@@ -1,6 +1,6 @@
 SELECT niche, run_at, tutorial_count, tutorial_avg, other_avg,
        COALESCE(tutorial_count >= 5 AND other_avg IS NOT NULL AND tutorial_avg > other_avg * 1.1, false) AS fires,
-       tutorial_avg / greatest(other_avg, 0.01) AS lift
+       CASE WHEN other_avg IS NOT NULL THEN tutorial_avg / greatest(other_avg, 0.01) END AS lift
 FROM (
   SELECT niche, run_at,
          count(*) FILTER (WHERE tut) AS tutorial_count,

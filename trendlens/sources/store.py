@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trendlens.functions.time import utc_stamp
 from trendlens.operators.current import latest_per_key
@@ -46,7 +46,9 @@ def write_runs(df: DataFrame, path: str, sort: list | None = None, fmt: str = "p
     few runs (few files per run) and a very large run is split over tasks.
     """
     df = with_run_id(df) if "run_id" not in df.columns else df
-    order = [F.col("niche"), F.col("run_id")] + (sort or [])
+    # A finer last key lets many tasks share one run.
+    finer = [F.col(c) for c in ("video_id", "channel_id", "channel_title", "word") if c in df.columns][:1]
+    order = [F.col("niche"), F.col("run_id")] + (sort or finer)
     df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
     for k, v in options.items():
@@ -58,12 +60,12 @@ def read_runs(spark: SparkSession, path: str, schema: StructType | None = None,
               **options) -> DataFrame:
     """Read a run-partitioned table; ``run_id`` stays available for pruning."""
     r = spark.read.format(fmt)
-    if schema is not None:
-        from pyspark.sql.types import StringType, StructField
-        fields = [f for f in schema.fields if f.name not in PARTITIONS]
-        r = r.schema(StructType(fields + [StructField("niche", StringType()), StructField("run_id", StringType())]))
     for k, v in options.items():
         r = r.option(k, v)
+    # Folder names are text: a niche named 2024 stays one.
+    schema = schema or r.load(path).schema
+    fields = [f for f in schema.fields if f.name not in PARTITIONS]
+    r = r.schema(StructType(fields + [StructField("niche", StringType()), StructField("run_id", StringType())]))
     return r.load(path)
 
 
@@ -115,6 +117,6 @@ def write_days(df: DataFrame, path: str) -> None:
     """
     from trendlens.functions.time import utc_date
     dated = df.withColumn("run_date", F.date_format(utc_date(F.col("run_at")), "yyyy-MM-dd"))
-    order = [F.col("run_date"), F.col("niche"), F.col("run_at")]
+    order = [F.col(c) for c in ("run_date", "niche", "run_at", "video_id") if c in dated.columns]
     dated.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite") \
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
