@@ -80,7 +80,8 @@ def pieces(page: str):
 def learn_scores(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
     """Score of a word in each part of a page, from at most ``sample_pages`` pages with an article element."""
     marked = pages.where(F.lower("html").contains("<article") & F.lower("html").contains("</article"))
-    sample = bounded_sample(marked.select("page_id", "html"), "page_id", sample_pages)
+    chosen = bounded_sample(marked.select("page_id").distinct(), "page_id", sample_pages)
+    sample = pages.select("page_id", "html").where("html is not null").join(F.broadcast(chosen), "page_id")
 
     def count(batches):
         for frame in batches:
