@@ -11,12 +11,12 @@ MIN_SITES = 10
 SKETCH_BITS = 12
 # Estimates this close to the threshold are counted exactly; four times the sketch's standard error.
 MARGIN = 0.07
-_BLANKS = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
+_BLANKS = " \t\n\v\f\r"
 
 
 def _line_key(line: Column) -> Column:
     """128 bits of hash of a line without outer blanks; null for a blank line."""
-    bare = F.regexp_replace(line, _BLANKS, "")
+    bare = F.btrim(line, F.lit(_BLANKS))
     return F.when(bare != "", F.struct(F.xxhash64(bare).alias("a"), F.xxhash64(F.lit("line"), bare).alias("b")))
 
 
