@@ -88,18 +88,39 @@ def keyword_overlap(hits: DataFrame) -> DataFrame:
                       (F.col("hits") - F.col("first_claims")).alias("overlap"))
 
 
+def _title_terms() -> Column:
+    return F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _holds_terms(title_terms: str, terms: Column | str) -> Column:
+    return F.forall(terms, lambda t: F.array_contains(F.col(title_terms), t))
+
+
+def search_recall(hits: DataFrame, current: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per run and phrase: stored hits, and how many of them the catalogue holds, matches and finds."""
+    phrase, video = RUN_KEY + ["keyword_pos", "keyword"], RUN_KEY + ["video_id"]
+    stored = current.select(*video, F.lit(True).alias("_stored"), _title_terms().alias("_tok"),
+                            _recent(parse_iso_instant(F.col("published_at"))).alias("_is_recent"))
+    found = keyword_search(current, terms).select(*phrase, "video_id", F.lit(True).alias("_found"))
+    each = hits.select(*phrase, "video_id").distinct().join(stored, video, "left").join(found, phrase + ["video_id"], "left")
+    matches = F.col("_is_recent") & _holds_terms("_tok", phrase_terms(F.col("keyword")))
+    out = each.groupBy(*phrase).agg(F.count(F.lit(1)).alias("hits"), F.count("_stored").alias("in_catalogue"),
+                                    F.count_if(matches).alias("title_matches"), F.count("_found").alias("found"))
+    return out.withColumn("recall", F.col("found") / F.col("hits"))
+
+
 def keyword_search(current: DataFrame, terms: DataFrame, k: int = 50) -> DataFrame:
     """Catalogue search: per run and phrase, the k most-viewed recent videos whose title
     tokens include every phrase term."""
     published = parse_iso_instant(F.col("published_at"))
     cat = current.select("niche", "run_at", "video_id",
-                         F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("_tok"),
+                         _title_terms().alias("_tok"),
                          count_value(F.col("view_count")).alias("view_count"),
                          published.alias("_pub")) \
                  .where(F.col("_tok").isNotNull() & _recent(F.col("_pub")))
     phrases = terms.select("niche", "keyword_pos", "keyword", phrase_terms(F.col("keyword")).alias("_terms"))
     matched = cat.join(phrases, "niche") \
-                 .where(F.forall("_terms", lambda t: F.array_contains(F.col("_tok"), t)))
+                 .where(_holds_terms("_tok", "_terms"))
     out = top_k(matched, RUN_KEY + ["keyword_pos"], [F.col("view_count").desc(), F.col("video_id").asc()],
                 k, pos="hit_pos")
     return out.select("niche", "run_at", "keyword_pos", "keyword", F.col("hit_pos").cast("int"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.numbers import age_value, count_value, round_exact, round_half_even
 from trendlens.functions.text import is_tutorial
-from trendlens.operators.current import current_snapshots
+from trendlens.operators.current import current_snapshots, latest_per_key
 from trendlens.operators.ranking import rank_desc
 from trendlens.schemas import RAW_COLUMNS, RUN_KEY
 
@@ -62,5 +62,11 @@ def metric_rows(snapshots: DataFrame) -> DataFrame:
     return add_engagement(coerce_counts(current_snapshots(snapshots)))
 
 
+def newest_metric_rows(snapshots: DataFrame) -> DataFrame:
+    """Each niche's videos as analyzed in the last run that holds them, one row per niche and video."""
+    order = ["run_at", "loaded_at"] + [c for c in RAW_COLUMNS if c != "video_id"]
+    return add_engagement(coerce_counts(latest_per_key(snapshots, ["niche", "video_id"], order)))
+
+
 def tutorial_flags(current: DataFrame) -> DataFrame:
     return current.select("niche", "run_at", "video_id", is_tutorial(F.col("title")).alias("is_tutorial"))

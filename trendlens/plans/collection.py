@@ -98,6 +98,10 @@ def keyword_search(spark: SparkSession, root: str) -> DataFrame:
     return collect.keyword_search(_current(spark, root), read_table(spark, root, "search_terms"))
 
 
+def keyword_search_recall(spark: SparkSession, root: str) -> DataFrame:
+    return collect.search_recall(_hits(spark, root), _current(spark, root), read_table(spark, root, "search_terms"))
+
+
 def published_cutoff(spark: SparkSession, root: str) -> DataFrame:
     return collect.published_within(_current(spark, root))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import aggregates as agg
-from trendlens.operators import compare, history, quality, sketches
+from trendlens.operators import compare, history, publishing, quality, sketches
 from trendlens.operators.identity import channel_components
+from trendlens.operators.metrics import newest_metric_rows
 from trendlens.plans.analysis import metric_rows, snapshots, stop_words
-from trendlens.session import job_dir
+from trendlens.session import job_dir, shared_root
 from trendlens.sources import payloads
 from trendlens.sources.tables import read_table
 
@@ -96,3 +97,18 @@ def channel_identity_components(spark: SparkSession, root: str) -> DataFrame:
 
 def rising_channels(spark: SparkSession, root: str) -> DataFrame:
     return history.rising_channels(metric_rows(spark, root))
+
+
+def channel_upload_cadence(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    return publishing.upload_cadence(snapshots(spark, root))
+
+
+def breakout_videos(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    return publishing.breakout_videos(newest_metric_rows(snapshots(spark, root)))
+
+
+def publish_time_performance(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    return publishing.publish_time_performance(newest_metric_rows(snapshots(spark, root)))
