@@ -4,11 +4,15 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tests.helpers import RUN, snapshot_row, snapshots
 from trendlens.operators import aggregates, collect, compare, metrics, quality
 from trendlens.operators.components import connected_components
 from trendlens.plans import collection
+from trendlens.functions.numbers import shortest_decimal
+from trendlens.sources.payloads import complete_object
 from trendlens.sources.store import read_runs, write_runs
 
 
@@ -62,3 +66,17 @@ def test_nothing_to_quarantine_gives_no_rows(spark, monkeypatch):
     read = collection.read_table
     monkeypatch.setattr(collection, "read_table", lambda s, root, name: read(s, root, name).limit(0))
     assert collection.quarantine_bad_payloads(spark, data_dir("sf0.001")).count() == 0
+
+
+def test_only_one_complete_object_is_a_payload(spark):
+    # Made-up response bodies, most of them damaged on purpose.
+    bodies = {'{"items": []}': True, ' {"a": {"b": [1]}}\n': True, '{"a": 1}{"b": 2}': False, '{"a": 1} junk }': False,
+              '{"a": 1},{"b": 2}': False, '{"a": 1}] }': False, '{"a": [1': False, "[1]": False, "": False, None: False}
+    got = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", complete_object(F.col("body")).alias("ok"))
+    assert {r.body: r.ok for r in got.collect()} == bodies
+
+
+def test_large_rates_are_written_without_an_exponent(spark):
+    rates = {12345678.9: "12345678.9", 20000000.0: "20000000.0", 4.5: "4.5", 0.12: "0.12", 12.0: "12.0", 12345678.12: "12345678.12"}
+    got = spark.createDataFrame([(r,) for r in rates], "rate double").select("rate", shortest_decimal(F.col("rate")).alias("text"))
+    assert {r.rate: r.text for r in got.collect()} == rates

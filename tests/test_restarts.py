@@ -12,6 +12,7 @@ from trendlens.plans import pipeline
 from trendlens.plans.pipeline import backfill_raw_history
 from trendlens.schemas import SNAPSHOT
 from trendlens.sources import payloads
+from trendlens.sources.store import append_latest
 from trendlens.sources.tables import read_table
 from trendlens.streaming import jobs
 from tests.conftest import data_dir
@@ -130,3 +131,16 @@ def test_running_channel_totals_follow_reloads(spark):
     expected = jobs.channel_totals(current_snapshots(spark.createDataFrame(b1 + b2, SNAPSHOT)))
     assert {(r.channel_title, r.total_views, r.video_count) for r in expected.collect()} == got
     assert coerce_counts(jobs.read_current(spark, current)).count() == 3
+    # The reloaded run names no channel any more, so none of its totals may stay.
+    b3 = [snapshot_row(v, channel_title="", loaded_at=t + dt.timedelta(days=2)) for v in "ab"]
+    _land(spark, landing, b3, SNAPSHOT, "b3")
+    jobs.running_totals_stream(spark, glob, current, totals, ckpt, jobs.channel_totals)
+    assert jobs.read_totals(spark, totals, ["channel_title", "total_views", "video_count"]).collect() == []
+
+
+def test_adding_the_same_loads_twice_changes_nothing(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "current")
+    rows = spark.createDataFrame([snapshot_row("a", views="1"), snapshot_row("b", niche="2024")], SNAPSHOT)
+    for _ in range(2):
+        append_latest(rows, table, jobs.VIDEO_KEY, jobs.SNAPSHOT_ORDER)
+        assert _rows(jobs.read_current(spark, table)) == _rows(rows)

@@ -70,7 +70,9 @@ def fixed_decimals(x: Column, decimals: int) -> Column:
 
 def shortest_decimal(x: Column) -> Column:
     """Shortest decimal text of a double, at least one decimal ('4.5', '12.0', '0.12')."""
-    return x.cast("string")
+    # From ten million on, plain casting gives an exponent.
+    plain = F.regexp_replace(x.cast("decimal(38,6)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(F.abs(x) >= 1e7, plain).otherwise(x.cast("string"))
 
 
 def compact_count(n: Column) -> Column:

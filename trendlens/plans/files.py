@@ -15,7 +15,7 @@ from trendlens.schemas import ANALYZED, RAW_COLUMNS, SNAPSHOT, VIDEO_KEY
 from trendlens.session import job_dir
 from trendlens.sources.files import (read_run_csv, read_run_json, run_at_from_id, write_run_csv,
                                      write_run_json)
-from trendlens.sources.store import path_exists, read_runs, upsert_latest, with_run_id, write_runs
+from trendlens.sources.store import append_latest, path_exists, read_latest, read_runs, with_run_id, write_runs
 from trendlens.sources.tables import read_table, require_rows, table_path
 
 RAW_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
@@ -109,14 +109,16 @@ def latest_snapshot(spark: SparkSession, root: str, store: str | None = None) ->
     return newest_snapshot(spark, store)
 
 
+LOAD_ORDER = ["loaded_at"] + [c for c in RAW_COLUMNS if c != "video_id"]
+
+
 def merge_raw_loads(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Upsert the raw loads into the current raw table; repeating it changes nothing."""
+    """Add the raw loads to the current raw table and return it; repeating that changes nothing."""
     table = table or job_dir(spark, "current_raw")
     loads = read_table(spark, root, "video_snapshots")
-    order = ["loaded_at"] + [c for c in RAW_COLUMNS if c != "video_id"]
-    upsert_latest(spark, loads, table, VIDEO_KEY, order)
+    append_latest(loads, table, VIDEO_KEY, LOAD_ORDER)
     return read_current_raw(spark, table)
 
 
 def read_current_raw(spark: SparkSession, table: str) -> DataFrame:
-    return read_runs(spark, table, SNAPSHOT).select(*[f.name for f in SNAPSHOT.fields])
+    return read_latest(read_runs(spark, table, SNAPSHOT), VIDEO_KEY, LOAD_ORDER).select(*SNAPSHOT.fieldNames())

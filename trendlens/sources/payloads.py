@@ -11,9 +11,12 @@ from trendlens.schemas import CHANNEL_BODY, SEARCH_BODY, VIDEO_BODY
 
 
 def complete_object(body: Column) -> Column:
-    """True when the text is one complete JSON object (truncated bodies are not)."""
-    return (body.isNotNull() & F.json_object_keys(body).isNotNull()
-            & body.rlike(r"\}\s*$"))
+    """True when the text is one complete JSON object: not cut off, and nothing follows it.
+
+    Put into an array before one more element, such a text gives an array of exactly two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone & body.rlike(r"\}\s*$"), F.lit(False))
 
 
 def unique_searches(search_responses: DataFrame) -> DataFrame:
@@ -26,23 +29,20 @@ def unique_lookups(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["fetch_seq"])
 
 
-def accepted_searches(search_responses: DataFrame) -> DataFrame:
-    s = unique_searches(search_responses)
-    return s.where((F.col("http_status") == 200) & complete_object(F.col("body")))
-
-
 def search_hits(search_responses: DataFrame) -> DataFrame:
-    """One row per search result item with a videoId; hit_pos counts every item from 1."""
-    parsed = accepted_searches(search_responses).select(
-        "response_id", "niche", "run_at", "keyword_pos", "keyword", "page",
-        F.posexplode(F.from_json("body", SEARCH_BODY)["items"]).alias("_p", "_it"))
-    return parsed.where(F.col("_it.id.videoId").isNotNull()).select(
-        "response_id", "niche", "run_at", "keyword_pos", "keyword", "page",
-        (F.col("_p") + 1).cast("int").alias("hit_pos"), F.col("_it.id.videoId").alias("video_id"))
+    """One row per search result item with a videoId; hit_pos counts every item from 1.
+
+    Pages are parsed before their copies are dropped, so only video ids are shuffled.
+    """
+    page = ["response_id", "niche", "run_at", "keyword_pos", "keyword", "page"]
+    accepted = search_responses.where((F.col("http_status") == 200) & complete_object(F.col("body")))
+    ids = unique_searches(accepted.select(*page, F.from_json("body", SEARCH_BODY)["items"]["id"]["videoId"].alias("_ids")))
+    return ids.select(*page, F.posexplode("_ids").alias("_p", "video_id")).where(F.col("video_id").isNotNull()).select(
+        *page, (F.col("_p") + 1).cast("int").alias("hit_pos"), "video_id")
 
 
 def _items(responses: DataFrame, schema) -> DataFrame:
-    accepted = unique_lookups(responses).where(complete_object(F.col("body")))
+    accepted = responses.where(complete_object(F.col("body")))
     return accepted.select("fetch_seq", "niche", "run_at",
                            F.posexplode(F.from_json("body", schema)["items"]).alias("item_pos", "it")) \
                    .where(F.col("it.id").isNotNull())

@@ -1,4 +1,4 @@
-"""Run-partitioned tables on shared storage: write, replace runs, upsert.
+"""Run-partitioned tables on shared storage: write, replace runs, append new versions of rows.
 
 Tables are partitioned by ``niche`` and ``run_id`` (the run's UTC stamp), so
 rewriting a run replaces only its own folder (dynamic partition overwrite)
@@ -39,8 +39,8 @@ def with_run_id(df: DataFrame) -> DataFrame:
 
 
 def write_runs(df: DataFrame, path: str, sort: list | None = None, fmt: str = "parquet",
-               **options) -> None:
-    """Write ``df`` partitioned by run, replacing only the runs it holds.
+               mode: str = "overwrite", **options) -> None:
+    """Write ``df`` partitioned by run, replacing only the runs it holds (or adding to them with ``mode="append"``).
 
     Rows are range-partitioned on the run keys first, so each task writes a
     few runs (few files per run) and a very large run is split over tasks.
@@ -50,7 +50,7 @@ def write_runs(df: DataFrame, path: str, sort: list | None = None, fmt: str = "p
     finer = [F.col(c) for c in ("video_id", "channel_id", "channel_title", "word") if c in df.columns][:1]
     order = [F.col("niche"), F.col("run_id")] + (sort or finer)
     df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
+    w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
     for k, v in options.items():
         w = w.option(k, v)
     w.format(fmt).save(path)
@@ -69,43 +69,29 @@ def read_runs(spark: SparkSession, path: str, schema: StructType | None = None,
     return r.load(path)
 
 
-def touched_runs(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+def touched_runs(spark: SparkSession, path: str, batch: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Rows of the run-partitioned table at ``path`` for the runs present in ``batch``.
 
-    The run list (one row per run, so bounded by the run count) becomes a
-    partition filter, so only those run folders are listed and read; the
-    semi join then keeps exactly the batch's runs.
+    The batch's first and last run become a partition filter, so folders outside
+    that span are not read; the semi join then keeps exactly the batch's runs.
     """
     runs = with_run_id(batch.select("niche", "run_at")).select(*PARTITIONS).distinct()
-    listed = runs.collect()
-    stored = read_runs(spark, path)
-    if not listed:
-        return stored.limit(0)
-    niches = sorted({r["niche"] for r in listed})
-    run_ids = sorted({r["run_id"] for r in listed})
-    pruned = stored.where(F.col("niche").isin(niches) & F.col("run_id").isin(run_ids))
-    return pruned.join(F.broadcast(spark.createDataFrame(listed, "niche string, run_id string")),
-                       PARTITIONS, "left_semi")
-
-
-def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str],
-                  order: list[str]) -> None:
-    """Merge ``incoming`` into the run-partitioned table at ``path``, keeping per key
-    the row greatest by ``order``.
-
-    Only runs present in ``incoming`` are read and rewritten.  The merge is a
-    max, so applying the same rows again, or in another order, leaves the
-    table unchanged; a batch replayed after a failure is harmless.
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    return read_runs(spark, path, schema).where(F.col("run_id").between(F.lit(first), F.lit(last))).join(runs, PARTITIONS, "left_semi")
+
+
+def append_latest(incoming: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
+    """Add to the run-partitioned table at ``path`` the row of each key greatest by ``order``.
+
+    Stored files are never replaced, so a stop at any moment loses nothing, and a
+    batch added twice changes no result: ``read_latest`` settles which row counts.
     """
-    batch = with_run_id(latest_per_key(incoming, keys, order))
-    if has_data(spark, path):
-        existing = touched_runs(spark, path, incoming).select(*batch.columns)
-        merged = latest_per_key(existing.unionByName(batch), keys + ["run_id"], order)
-    else:
-        merged = batch
-    # Materialise before overwriting the folders the merge read from.
-    merged = merged.checkpoint(eager=True)
-    write_runs(merged, path)
+    write_runs(latest_per_key(incoming, keys, order), path, mode="append")
+
+
+def read_latest(stored: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row of each key greatest by ``order`` among all that were appended."""
+    return latest_per_key(stored.drop("run_id"), keys, order)
 
 
 def write_days(df: DataFrame, path: str) -> None:

@@ -2,10 +2,9 @@
 
 Every job reads its source as a file stream and checkpoints its progress, so
 a stopped job restarted on the same checkpoint resumes after the last
-committed batch.  Upserts merge by taking, per key, the greatest row (by load
-time or fetch order); that merge is idempotent and order-free, so a batch
-replayed after a failure, a repeated row or a late row all give the same
-table.  Derived totals are recomputed from the current table for just the
+committed batch.  Upserts append each batch's rows, and readers take, per key, the
+greatest row (by load time or fetch order); a batch replayed after a failure, a
+repeated row or a late row all give the same table.  Derived totals are recomputed from the current table for just the
 runs a batch touched.
 """
 
@@ -18,7 +17,7 @@ from trendlens.operators import aggregates as agg
 from trendlens.operators.metrics import coerce_counts
 from trendlens.schemas import RAW_COLUMNS, SEARCH_RESPONSES, SNAPSHOT, VIDEO_KEY, VIDEO_RESPONSES
 from trendlens.sources import payloads
-from trendlens.sources.store import path_exists, read_runs, touched_runs, upsert_latest, write_runs
+from trendlens.sources.store import append_latest, path_exists, read_latest, read_runs, touched_runs, write_runs
 
 SNAPSHOT_ORDER = ["loaded_at"] + [c for c in RAW_COLUMNS if c != "video_id"]
 
@@ -41,7 +40,7 @@ def upsert_raw_stream(spark: SparkSession, source: str, table: str, checkpoint:
                       max_files: int | None = None, after_batch=None) -> None:
     """Keep ``table`` holding one current row per (niche, run_at, video_id)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table, VIDEO_KEY, SNAPSHOT_ORDER)
+        append_latest(batch, table, VIDEO_KEY, SNAPSHOT_ORDER)
         if after_batch is not None:
             after_batch(batch)
 
@@ -50,24 +49,23 @@ def upsert_raw_stream(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return read_runs(spark, table, SNAPSHOT).select(*[f.name for f in SNAPSHOT.fields])
+    return read_latest(read_runs(spark, table, SNAPSHOT), VIDEO_KEY, SNAPSHOT_ORDER).select(*SNAPSHOT.fieldNames())
 
 
 def upsert_details_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files: int | None = None) -> None:
     """Keep ``table`` holding the latest-fetched detail item per (niche, run_at, video_id)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        candidates = payloads.video_detail_candidates(batch)
-        upsert_latest(spark, candidates, table, payloads.DETAIL_KEY, payloads.DETAIL_ORDER)
+        append_latest(payloads.video_detail_candidates(batch), table, payloads.DETAIL_KEY, payloads.DETAIL_ORDER)
 
     stream = file_stream(spark, source, VIDEO_RESPONSES, max_files)
     _run_until_caught_up(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
 
 
 def read_details(spark: SparkSession, table: str) -> DataFrame:
-    return read_runs(spark, table).select("niche", "run_at", "video_id", "fetch_seq", "title", "channel_id",
-                                          "channel_title", "published_at", "thumbnail_url", "view_count",
-                                          "like_count", "comment_count")
+    latest = read_latest(read_runs(spark, table), payloads.DETAIL_KEY, payloads.DETAIL_ORDER)
+    return latest.select("niche", "run_at", "video_id", "fetch_seq", "title", "channel_id", "channel_title",
+                         "published_at", "thumbnail_url", "view_count", "like_count", "comment_count")
 
 
 def append_hits_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -84,7 +82,7 @@ def append_hits_stream(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def _touched_current(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    return touched_runs(spark, table, batch).select(*[f.name for f in SNAPSHOT.fields])
+    return read_latest(touched_runs(spark, table, batch, SNAPSHOT), VIDEO_KEY, SNAPSHOT_ORDER).select(*SNAPSHOT.fieldNames())
 
 
 def channel_totals(current: DataFrame) -> DataFrame:
@@ -104,10 +102,15 @@ def keyword_counts(current: DataFrame, stop_words: DataFrame) -> DataFrame:
 def running_totals_stream(spark: SparkSession, source: str, current_table: str, totals_table: str,
                           checkpoint: str, totals, max_files: int | None = None) -> None:
     """Upsert each batch into the current table, then recompute ``totals(current_rows)``
-    for the runs the batch touched and replace those runs in ``totals_table``."""
+    for the runs the batch touched and replace those runs in ``totals_table``.
+
+    A touched run without totals is stored as one row of nulls, which clears its
+    old ones.  A stop while runs are replaced is made good when the batch is replayed.
+    """
     def refresh(batch: DataFrame) -> None:
-        fresh = totals(_touched_current(spark, current_table, batch)).checkpoint(eager=True)
-        write_runs(fresh, totals_table)
+        fresh = totals(_touched_current(spark, current_table, batch))
+        runs = batch.select("niche", "run_at").distinct()
+        write_runs(runs.join(fresh, ["niche", "run_at"], "left").checkpoint(eager=True), totals_table)
 
     upsert_raw_stream(spark, source, current_table, checkpoint, max_files, after_batch=refresh)
 
@@ -115,4 +118,4 @@ def running_totals_stream(spark: SparkSession, source: str, current_table: str,
 def read_totals(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     if not path_exists(spark, table):
         raise FileNotFoundError(table)
-    return read_runs(spark, table).select(*columns)
+    return read_runs(spark, table).select(*columns).dropna()
