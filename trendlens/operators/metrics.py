@@ -17,7 +17,7 @@ COUNT_COLUMNS = ["view_count", "like_count", "comment_count", "subscriber_count"
 def coerce_counts(current: DataFrame) -> DataFrame:
     """Raw text cells as numbers: counts truncated (bad gives 0), age as is (bad gives 1.0)."""
     cols = []
-    for c in RAW_COLUMNS + ["niche", "run_at"]:
+    for c in RAW_COLUMNS + [c for c in RUN_KEY if c in current.columns]:
         if c in COUNT_COLUMNS:
             cols.append(count_value(F.col(c)).alias(c))
         elif c == "days_since_published":

@@ -13,7 +13,7 @@ from trendlens.operators.current import current_snapshots
 from trendlens.plans.reports import RunSections
 from trendlens.schemas import ANALYZED, RAW_COLUMNS, SNAPSHOT, VIDEO_KEY
 from trendlens.session import job_dir
-from trendlens.sources.files import (read_run_csv, read_run_json, run_at_from_id, write_run_csv,
+from trendlens.sources.files import (read_report_csv, read_run_csv, read_run_json, run_at_from_id, write_run_csv,
                                      write_run_json)
 from trendlens.sources.store import append_latest, path_exists, read_latest, read_runs, with_run_id, write_runs
 from trendlens.sources.tables import read_table, require_rows, table_path
@@ -51,6 +51,16 @@ def analyze_videos(spark: SparkSession, root: str, out: str | None = None) -> Da
     return read_runs(spark, out).select(*[f.name for f in ANALYZED.fields])
 
 
+def analyze_report_file(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Analyze an ordinary report CSV file as one whole table, with ranks over all its rows, write the
+    analyzed table and read it back.  Fails when the file is missing or has no rows."""
+    out = out or job_dir(spark, "analyzed_file")
+    rows = require_rows(read_report_csv(spark, path), f"report file {path}")
+    analyzed = metrics.add_ranks(metrics.add_engagement(metrics.coerce_counts(rows)), by=[])
+    analyzed.write.parquet(out)
+    return spark.read.schema(analyzed.schema).parquet(out)
+
+
 def analyzed_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the analyzed table per run as headed CSV (no index column) and read it back."""
     out = out or job_dir(spark, "analyzed_csv")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import aggregates as agg
-from trendlens.operators import compare, history, publishing, quality, sketches
+from trendlens.operators import compare, forecast, history, publishing, quality, sketches, themes
 from trendlens.operators.identity import channel_components
 from trendlens.operators.metrics import newest_metric_rows
 from trendlens.plans.analysis import metric_rows, snapshots, stop_words
@@ -112,3 +112,16 @@ def breakout_videos(spark: SparkSession, root: str) -> DataFrame:
 def publish_time_performance(spark: SparkSession, root: str) -> DataFrame:
     shared_root(spark)
     return publishing.publish_time_performance(newest_metric_rows(snapshots(spark, root)))
+
+
+def forecast_video_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views that each video was expected to have at its appearances of the last 30 days."""
+    shared_root(spark)
+    return forecast.forecast_video_views(metric_rows(spark, root))
+
+
+def title_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Main themes behind all titles, with their videos, views and engagement from run to run."""
+    shared_root(spark)
+    rows = metric_rows(spark, root).select("niche", "run_at", "title", "view_count", "engagement_rate").checkpoint()
+    return themes.theme_trends(rows, themes.assign_themes(rows, stop_words(spark, root)))
