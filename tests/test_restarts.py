@@ -65,7 +65,7 @@ def test_search_hits_stream_exactly_once(spark):
     halves[1].write.parquet(os.path.join(landing, "c"))
     jobs.append_hits_stream(spark, os.path.join(landing, "*", "*.parquet"), out, ckpt)
     jobs.append_hits_stream(spark, os.path.join(landing, "*", "*.parquet"), out, ckpt)
-    assert _rows(spark.read.parquet(out)) == _rows(payloads.search_hits(source))
+    assert _rows(jobs.read_hits(spark, out)) == _rows(payloads.search_hits(source))
 
 
 def test_backfill_resumes_without_redoing_runs(spark, monkeypatch):

@@ -10,10 +10,10 @@ from trendlens.operators.ranking import top_k
 from trendlens.schemas import RUN_KEY
 
 
-def video_view_growth(rows: DataFrame) -> DataFrame:
-    """Views gained by each video between its consecutive runs within a niche."""
+def video_view_growth(rows: DataFrame, *carried: str) -> DataFrame:
+    """Views gained by each video between its consecutive runs within a niche; ``carried`` columns stay."""
     w = Window.partitionBy("niche", "video_id").orderBy("run_at")
-    g = rows.select("niche", "video_id", "run_at", "view_count",
+    g = rows.select("niche", "video_id", "run_at", "view_count", *carried,
                     F.lag("run_at").over(w).alias("prev_run_at"),
                     F.lag("view_count").over(w).alias("_prev_views"))
     g = g.where(F.col("prev_run_at").isNotNull())
@@ -21,19 +21,21 @@ def video_view_growth(rows: DataFrame) -> DataFrame:
     gained = F.col("view_count") - F.col("_prev_views")
     return g.select("niche", "video_id", "run_at", "prev_run_at", "view_count",
                     gained.alias("views_gained"), days.alias("days_between"),
-                    F.try_divide(gained, days).alias("gain_per_day"))
+                    F.try_divide(gained, days).alias("gain_per_day"), *carried)
 
 
-def latest_runs(rows: DataFrame) -> DataFrame:
+def latest_runs(runs: DataFrame) -> DataFrame:
     """The greatest run_at of each niche."""
-    return rows.groupBy("niche").agg(F.max("run_at").alias("run_at"))
+    return runs.groupBy("niche").agg(F.max("run_at").alias("run_at"))
 
 
-def rising_videos(rows: DataFrame, k: int = 10) -> DataFrame:
-    """The k videos of each niche's latest run that gained most views since they last appeared."""
-    growth = video_view_growth(rows).join(latest_runs(rows), ["niche", "run_at"], "left_semi")
-    titled = growth.join(rows.select("niche", "run_at", "video_id", "title"), ["niche", "run_at", "video_id"])
-    out = top_k(titled, ["niche"], [F.col("views_gained").desc(), F.col("video_id").asc()], k)
+def rising_videos(rows: DataFrame, runs: DataFrame, k: int = 10) -> DataFrame:
+    """The k videos of each niche's latest run that gained most views since they last appeared.
+
+    ``runs`` holds niche and run_at of all runs; raw rows will do, so that finding the latest reads two columns.
+    """
+    growth = video_view_growth(rows, "title").join(latest_runs(runs), ["niche", "run_at"], "left_semi")
+    out = top_k(growth, ["niche"], [F.col("views_gained").desc(), F.col("video_id").asc()], k)
     return out.select("niche", "run_at", F.col("pos").cast("int"), "video_id", "title", "prev_run_at",
                       "view_count", "views_gained")
 
@@ -89,21 +91,20 @@ def channel_subscriber_history(stats: DataFrame) -> DataFrame:
     return h.withColumn("change", F.col("subscriber_count") - F.col("prev_subscribers"))
 
 
-def rising_channels(rows: DataFrame, k: int = 10) -> DataFrame:
+def rising_channels(rows: DataFrame, runs: DataFrame, k: int = 10) -> DataFrame:
     """The k channel titles of each niche's latest run whose total views grew most since
     the niche's previous run (titles present in both runs; ties by title).
 
-    Only the rows of the two runs compared are grouped.
+    ``runs`` holds niche and run_at of all runs.  Only the rows of the two runs compared are grouped, in one pass.
     """
     from trendlens.operators.aggregates import channel_groups
-    pairs = latest_runs(rows).join(previous_runs(rows), ["niche", "run_at"]).where(F.col("prev_run_at").isNotNull())
-    cur_rows = rows.join(pairs.select("niche", "run_at"), ["niche", "run_at"], "left_semi")
-    prev_rows = rows.join(pairs.select("niche", F.col("prev_run_at").alias("run_at")), ["niche", "run_at"], "left_semi")
-    cur = channel_groups(cur_rows).select("niche", "run_at", "channel_title", "total_views")
-    prev = channel_groups(prev_rows).select("niche", F.col("run_at").alias("prev_run_at"), "channel_title",
-                                            F.col("total_views").alias("prev_total_views"))
-    j = cur.join(pairs, ["niche", "run_at"]).join(prev, ["niche", "prev_run_at", "channel_title"])
-    j = j.withColumn("views_gained", F.col("total_views") - F.col("prev_total_views"))
-    out = top_k(j, ["niche"], [F.col("views_gained").desc(), F.col("channel_title").asc()], k)
+    pairs = latest_runs(runs).join(previous_runs(runs), ["niche", "run_at"]).where(F.col("prev_run_at").isNotNull())
+    compared = pairs.select("niche", F.explode(F.array("run_at", "prev_run_at")).alias("run_at"))
+    groups = channel_groups(rows.join(compared, ["niche", "run_at"], "left_semi")).select("niche", "run_at", "channel_title", "total_views")
+    both = groups.groupBy("niche", "channel_title").agg(
+        F.max("run_at").alias("run_at"), F.min("run_at").alias("prev_run_at"),
+        F.max_by("total_views", "run_at").alias("total_views"), F.min_by("total_views", "run_at").alias("prev_total_views"))
+    grown = both.where("run_at > prev_run_at").withColumn("views_gained", F.col("total_views") - F.col("prev_total_views"))
+    out = top_k(grown, ["niche"], [F.col("views_gained").desc(), F.col("channel_title").asc()], k)
     return out.select("niche", "run_at", F.col("pos").cast("int"), "channel_title", "total_views", "prev_run_at",
                       "prev_total_views", "views_gained")

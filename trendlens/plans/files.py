@@ -15,7 +15,7 @@ from trendlens.schemas import ANALYZED, RAW_COLUMNS, SNAPSHOT, VIDEO_KEY
 from trendlens.session import job_dir
 from trendlens.sources.files import (read_report_csv, read_run_csv, read_run_json, run_at_from_id, write_run_csv,
                                      write_run_json)
-from trendlens.sources.store import append_latest, path_exists, read_latest, read_runs, with_run_id, write_runs
+from trendlens.sources.store import append_latest, list_folders, path_exists, read_latest, read_runs, with_run_id, write_runs
 from trendlens.sources.tables import read_table, require_rows, table_path
 
 RAW_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
@@ -90,23 +90,18 @@ def store_snapshots_by_date(snapshots: DataFrame, path: str) -> None:
 
 
 def newest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Each niche's newest run, reading data only from its newest date folder.
+    """Each niche's newest run, reading only its newest date folder.
 
-    The newest date per niche comes from the partition values alone (one
-    row per niche reaches the driver); the rows are then read through a
-    partition filter naming just those folders, so every other folder is
-    pruned before any data is read.
+    Folder names alone tell the newest dates, so no file of any other date is opened.
     """
+    newest: dict[str, str] = {}
+    for folder in list_folders(spark, f"{path}/niche=*/report_date=*"):
+        niche = folder.rsplit("/", 1)[0]
+        newest[niche] = max(newest.get(niche, folder), folder)
     schema = T.StructType(SNAPSHOT.fields + [T.StructField("report_date", T.StringType())])
-    stored = spark.read.schema(schema).parquet(path)
-    newest = stored.groupBy("niche").agg(F.max("report_date").alias("report_date")).collect()
     if not newest:
         return spark.createDataFrame([], "niche string, run_at timestamp, report_date string, video_count bigint")
-    keep = None
-    for row in newest:
-        cond = (F.col("niche") == F.lit(row["niche"])) & (F.col("report_date") == F.lit(row["report_date"]))
-        keep = cond if keep is None else (keep | cond)
-    part = stored.where(keep)
+    part = spark.read.schema(schema).option("basePath", path).parquet(*newest.values())
     last = part.groupBy("niche").agg(F.max("run_at").alias("run_at"))
     rows = part.join(last, ["niche", "run_at"], "left_semi")
     return rows.groupBy("niche", "run_at").agg(

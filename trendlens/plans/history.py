@@ -19,7 +19,7 @@ def video_view_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rising_videos(spark: SparkSession, root: str) -> DataFrame:
-    return history.rising_videos(metric_rows(spark, root))
+    return history.rising_videos(metric_rows(spark, root), snapshots(spark, root))
 
 
 def video_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def channel_identity_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rising_channels(spark: SparkSession, root: str) -> DataFrame:
-    return history.rising_channels(metric_rows(spark, root))
+    return history.rising_channels(metric_rows(spark, root), snapshots(spark, root))
 
 
 def channel_upload_cadence(spark: SparkSession, root: str) -> DataFrame:

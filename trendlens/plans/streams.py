@@ -30,7 +30,7 @@ def stream_video_details_upsert(spark: SparkSession, root: str, work: str | None
 def stream_search_hits(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     work = work or job_dir(spark, "stream_search_hits")
     jobs.append_hits_stream(spark, _source(root, "search_responses"), f"{work}/hits", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/hits")
+    return jobs.read_hits(spark, f"{work}/hits")
 
 
 def stream_channel_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

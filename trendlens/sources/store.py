@@ -34,6 +34,13 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
+def list_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern``, from folder listings alone."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [st.getPath().toString() for st in found or []]
+
+
 def with_run_id(df: DataFrame) -> DataFrame:
     return df.withColumn("run_id", utc_stamp(F.col("run_at")))
 

@@ -1,4 +1,4 @@
-"""Streaming jobs: upserts of current rows, exactly-once hit appends, running totals.
+"""Streaming jobs: upserts of current rows, search hits counted once, running totals.
 
 Every job reads its source as a file stream and checkpoints its progress, so
 a stopped job restarted on the same checkpoint resumes after the last
@@ -70,15 +70,21 @@ def read_details(spark: SparkSession, table: str) -> DataFrame:
 
 def append_hits_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                        max_files: int | None = None) -> None:
-    """Append the hits of accepted search pages to ``out`` exactly once.
+    """Append the hits of accepted search pages to ``out``.
 
-    Repeated deliveries are dropped by a keyed de-duplication whose state is
-    checkpointed; the file sink commits each batch atomically.
+    Nothing is remembered between batches, however long the stream runs: a page delivered
+    again adds equal rows, which ``read_hits`` counts once.
     """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        payloads.search_hits(batch).write.mode("append").parquet(out)
+
     stream = file_stream(spark, source, SEARCH_RESPONSES, max_files)
-    hits = payloads.search_hits(stream)
-    _run_until_caught_up(hits.writeStream.format("parquet").option("path", out)
-                         .option("checkpointLocation", checkpoint))
+    _run_until_caught_up(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+
+
+def read_hits(spark: SparkSession, out: str) -> DataFrame:
+    """Every stored hit once."""
+    return spark.read.parquet(out).dropDuplicates(["response_id", "hit_pos"])
 
 
 def _touched_current(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
