@@ -3,8 +3,10 @@
 import os
 import random
 import zlib
+from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -111,9 +113,36 @@ def test_contamination_tolerates_replaced_words(spark):
     rows = odd_rows() + [(20, prose(rng, 50) + " " + " ".join(item).upper()), (21, prose(rng, 9) + " " + " ".join(changed)), (22, prose(rng, 500)),
                          (23, "too short"), (24, " ".join(item[:8]))]
     found = {r.doc_id: r for r in contamination.find_contamination(table(spark, rows), benchmark).collect()}
-    assert set(found) == {20, 21} and (found[20].item_id, found[20].at_word, found[20].matched_words) == (7, 50, 30)
+    assert set(found) == {20, 21, 23} and found[23].item_id == 9 and (found[20].item_id, found[20].at_word, found[20].matched_words) == (7, 50, 30)
     left = contamination.drop_contaminated(table(spark, rows), benchmark)
-    assert left.count() == len(rows) - 2
+    assert left.count() == len(rows) - 3
+
+
+def overlaps(item, patterns):
+    """For each pattern, whether ``item`` is found in a text that keeps its words where the pattern is true."""
+    texts = [" ".join(w if keep else "other" for w, keep in zip(item, p)) for p in patterns]
+    found = {r for r, *_ in contamination.BenchmarkIndex([1], [" ".join(item)]).search(pa.array(texts, pa.large_string()))}
+    return [i in found for i in range(len(texts))]
+
+
+def test_contamination_finds_every_placement_of_replaced_words():
+    for size in range(1, 23):
+        patterns = [[i not in replaced for i in range(size)] for k in range(size // 5 + 1) for replaced in combinations(range(size), k)]
+        assert all(overlaps(WORDS[:size], patterns)), size
+        assert not any(overlaps(WORDS[:size], [[i > size // 5 for i in range(size)]])) or size > 15
+
+
+def test_contamination_finds_every_passage_of_a_long_item():
+    rng = random.Random(8)
+    patterns = [[rng.random() < 0.7 for _ in range(40)] for _ in range(600)]
+
+    def passage(p):
+        total = [0, *accumulate(1 if keep else -2 for keep in p)]
+        _, end, start = max((total[e] - total[s], -e, -s) for e in range(41) for s in range(e + 1))
+        return sum(p[-start:-end]) >= 13 or sum(p) >= 32
+
+    expected = [passage(p) for p in patterns]
+    assert overlaps(WORDS[:40], patterns) == expected and 50 < sum(expected) < 550
 
 
 def test_language_and_quality_of_held_out_rows(spark):

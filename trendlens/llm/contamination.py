@@ -15,14 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.words import mix, text_slices, words
-
-MASKS = ("1111111", "110110101101", "111001011011", "1011000110111")
-SHORTEST = 8
+from trendlens.llm.words import Words, mix, text_slices, words
+
+ANY = 1 << 62
+# Masks with the least and greatest number of words of the items they serve.  However the
+# replaced words of an overlap lie, one of the masks for its item has only equal words under it.
+MASKS = (("1", 1, 1), ("11", 2, 2), ("111", 3, 3),
+         ("1111", 4, 10), ("11011", 4, 10), ("11101", 4, 10), ("10111", 4, 10),
+         ("11111", 11, ANY), ("111011", 11, ANY), ("110111", 11, ANY), ("111101", 11, ANY), ("101111", 11, ANY))
 ENOUGH_WORDS = 13
 ENOUGH_SHARE = 0.8
 BLOCK_BYTES = 32_000_000
 _SIEVE_BITS = 22
+_COMPARED_WORDS = 1 << 21
 
 FOUND = "doc_id long, item_id long, at_word long, overlap_words long, matched_words long"
 
@@ -43,11 +48,17 @@ class BenchmarkIndex:
     def __init__(self, item_ids: list, texts: list[str]):
         found = words(pa.array(texts, pa.large_string()))
         self.item_ids, self.words, self.first = item_ids, found.hash, found.first
-        item = np.repeat(np.arange(len(texts)), np.diff(found.first))
-        keys, places = [], []
-        for mask in MASKS:
+        sizes = np.diff(found.first)
+        item = np.repeat(np.arange(len(texts)), sizes)
+        self.share = np.ceil(ENOUGH_SHARE * sizes).astype(np.int64)
+        self.masks, keys, places = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for mask, least, most in MASKS:
+            served = (sizes >= least) & (sizes <= most)
+            if not served.any():
+                continue
             hashes = seed_hashes(found.hash, mask)
-            inside = item[:len(hashes)] == item[len(mask) - 1:] if len(hashes) else np.zeros(0, bool)
+            inside = (item[:len(hashes)] == item[len(mask) - 1:]) & served[item[:len(hashes)]]
+            self.masks.append(mask)
             keys.append(hashes[inside])
             places.append(np.flatnonzero(inside))
         keys, places = np.concatenate(keys), np.concatenate(places)
@@ -60,8 +71,8 @@ class BenchmarkIndex:
         """(row, item, first word, overlap, matches) of the best overlap of each text and item."""
         found = words(texts)
         row = np.repeat(np.arange(len(texts)), np.diff(found.first))
-        at, place = [], []
-        for mask in MASKS:
+        at, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for mask in self.masks:
             hashes = seed_hashes(found.hash, mask)
             hit = np.flatnonzero(self.sieve[hashes >> np.uint64(64 - _SIEVE_BITS)])
             hit = hit[row[hit] == row[hit + len(mask) - 1]]
@@ -73,30 +84,47 @@ class BenchmarkIndex:
         # Hits of one text and item on one diagonal are the same alignment.
         aligned = np.unique(np.column_stack([row[at], self.item[place], at - place]), axis=0)
         best = {}
-        for r, item, shift in aligned.tolist():
-            size = int(self.first[item + 1] - self.first[item])
-            if size < SHORTEST:
-                continue
-            a = max(int(self.first[item]), int(found.first[r]) - shift)
-            b = min(int(self.first[item + 1]), int(found.first[r + 1]) - shift)
+        for r, item, shift, a, b in self._close(found, aligned).tolist():
             same = self.words[a:b] == found.hash[a + shift:b + shift]
             total = np.concatenate([[0], np.cumsum(np.where(same, 1, -2))])
             low = np.minimum.accumulate(total)
             end = int((total - low).argmax())
             start = int(total[:end + 1].argmin())
             matches = int(same[start:end].sum())
-            if matches >= min(ENOUGH_WORDS, math.ceil(ENOUGH_SHARE * size)):
+            if matches < min(ENOUGH_WORDS, self.share[item]) and same.sum() >= self.share[item]:
+                equal = np.flatnonzero(same)
+                start, end, matches = int(equal[0]), int(equal[-1]) + 1, len(equal)
+            if matches >= min(ENOUGH_WORDS, self.share[item]):
                 value = (matches, -(end - start), -(a + start + shift - int(found.first[r])))
                 best[r, item] = max(best.get((r, item), value), value)
         return [(r, item, -v[2], -v[1], v[0]) for (r, item), v in sorted(best.items())]
 
+    def _close(self, found: Words, aligned: np.ndarray) -> np.ndarray:
+        """The alignments with enough equal words anywhere, each with the item's words it covers."""
+        row, item, shift = aligned.T
+        a = np.maximum(self.first[item], found.first[row] - shift)
+        b = np.minimum(self.first[item + 1], found.first[row + 1] - shift)
+        ends = np.cumsum(b - a)
+        equal, at = np.zeros(len(aligned), np.int64), 0
+        while at < len(aligned):
+            done = int(ends[at - 1]) if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, done + _COMPARED_WORDS, "right")))
+            n = (b - a)[at:stop]
+            begin = np.cumsum(n) - n
+            word = np.repeat(a[at:stop] - begin, n) + np.arange(n.sum())
+            same = self.words[word] == found.hash[word + np.repeat(shift[at:stop], n)]
+            equal[at:stop] = np.add.reduceat(same.astype(np.int64), begin)
+            at = stop
+        return np.column_stack([aligned, a, b])[equal >= np.minimum(ENOUGH_WORDS, self.share[item])]
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item that overlap in at least 13 words, or 80 % of a
-    shorter item's words, with few replaced words between: where the overlap starts, its length and matches.
+    """One row per document and benchmark item that overlap in at least 13 words with few replaced
+    words between, or in 80 % of the item's words: where the overlap starts, its length and matches.
 
     The benchmark is taken in blocks of about 32 MB of text, each compared with all
-    documents, so an index always fits a worker.  Items under 8 words, null and empty texts match nothing.
+    documents, so an index always fits a worker.  Items of up to four
+    words must occur unchanged; null and empty texts match nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
