@@ -177,6 +177,14 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert found[900] == found[901] == 1.0
 
 
+def test_long_texts_with_large_vocabularies_are_not_alike(spark):
+    text = lambda first: " ".join(f"v{i}" for i in range(first, first + 10_000))
+    docs = spark.createDataFrame([(1, text(0), text(10_000)), (2, text(0), text(5_000))], "doc_id long, one string, two string")
+    made = fingerprints.fingerprint_texts(docs, "doc_id", {"one": "a", "two": "b"})
+    found = {r.doc_id: r.likeness for r in made.withColumn("likeness", fingerprints.likeness("a", "b")).collect()}
+    assert found[1] < 0.05 and abs(found[2] - 1 / 3) < 0.15
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_empty_tables(spark):
     docs = table(spark, [])

@@ -9,30 +9,24 @@ the sum of smaller weights over the sum of larger ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-# Words share this many sets of draws, so the table of draws has a fixed size (12 MB).
-WORD_CELLS = 8192
 BLANKS = r"[\x20\x09-\x0D]+"
 _DIGITS = 4
 
 
-def draws(spark: SparkSession, samples: int = SAMPLES, cells: int = WORD_CELLS) -> DataFrame:
-    """For each word cell and sample: step r ~ Gamma(2,1), ln of c ~ Gamma(2,1) and offset b ~ U(0,1)."""
-    def uniform(i: Column, name: str) -> Column:
-        return (F.pmod(F.xxhash64("cell", i, F.lit(name)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+def draws(word: Column, sample: int) -> tuple[Column, Column, Column]:
+    """Step r ~ Gamma(2,1), ln of c ~ Gamma(2,1) and offset b ~ U(0,1), fixed by the word's hash and the sample."""
+    def uniform(name: str) -> Column:
+        mixed = F.xxhash64(word.bitwiseXOR(F.xxhash64(F.lit(f"{name} {sample}"))))
+        return (F.shiftrightunsigned(mixed, 12) + F.lit(0.5)) * F.lit(2.0**-52)
 
-    def gamma(i: Column, name: str) -> Column:
-        return -F.log(uniform(i, name + "1") * uniform(i, name + "2"))
+    def gamma(name: str) -> Column:
+        return -F.log(uniform(name + "1") * uniform(name + "2"))
 
-    each = F.sequence(F.lit(0), F.lit(samples - 1))
-    return (spark.range(cells).withColumnRenamed("id", "cell")
-            .select(F.col("cell").cast("int").alias("cell"),
-                    F.transform(each, lambda i: gamma(i, "r")).alias("r"),
-                    F.transform(each, lambda i: F.log(gamma(i, "c"))).alias("c"),
-                    F.transform(each, lambda i: uniform(i, "b")).alias("b")))
+    return gamma("r"), F.log(gamma("c")), uniform("b")
 
 
 def fingerprint_texts(docs: DataFrame, key: str, texts: dict[str, str], samples: int = SAMPLES) -> DataFrame:
@@ -47,15 +41,13 @@ def fingerprint_texts(docs: DataFrame, key: str, texts: dict[str, str], samples:
     rows = docs.select(F.col(key), F.monotonically_increasing_id().alias("row"), listed.alias("texts"))
     each = rows.select(key, "row", F.posexplode("texts").alias("which", "text"))
     words = each.select(key, "row", "which", F.explode(F.split(F.lower("text"), BLANKS)).alias("word"))
-    cell = F.pmod(F.xxhash64("word"), F.lit(WORD_CELLS)).cast("int").alias("cell")
-    weights = words.groupBy(key, "row", "which", cell).agg(F.log(F.count("*").cast("double")).alias("w"))
-    drawn = weights.join(F.broadcast(draws(docs.sparkSession, samples)), "cell")
+    weights = words.groupBy(key, "row", "which", F.xxhash64("word").alias("hash")).agg(F.log(F.count("*").cast("double")).alias("w"))
     least = []
     for i in range(samples):
-        r, c, b = (F.col(x)[i] for x in "rcb")
+        r, c, b = draws(F.col("hash"), i)
         least.append(F.min(c - r * (F.floor(F.col("w") / r + b) - b + 1)).alias(f"s{i}"))
     digits = [F.lpad(F.hex(F.pmod(F.xxhash64(f"s{i}"), F.lit(16**_DIGITS))), _DIGITS, "0") for i in range(samples)]
-    signed = drawn.groupBy(key, "row", "which").agg(*least).select(key, "row", "which", F.concat(*digits).alias("signature"))
+    signed = weights.groupBy(key, "row", "which").agg(*least).select(key, "row", "which", F.concat(*digits).alias("signature"))
     named = [F.max(F.when(F.col("which") == i, F.col("signature"))).alias(name) for i, name in enumerate(texts.values())]
     return signed.groupBy(key, "row").agg(*named).drop("row")
 
