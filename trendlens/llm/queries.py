@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import boilerplate, chat, contamination, language, main_text, packing, quality, similar_documents, token_counts
+from trendlens.llm import (boilerplate, chat, contamination, language, main_text, packing, quality, similar_documents, token_counts,
+                           url_rules, whitening)
 from trendlens.llm.samples import fold
 
+# Hosts and paths with their verdicts; the longest entry that covers a URL decides.
+URL_LIST = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -73,3 +77,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents_grouped(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_documents.similar_groups(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main components of every embedding, with unit variance and no correlation."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take in every stored page, judged by its URL."""
+    return url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_LIST)
