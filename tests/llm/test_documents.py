@@ -193,3 +193,13 @@ def test_empty_tables(spark):
                   contamination.find_contamination(docs, benchmark), language.predict_language(docs, language.fit_language(docs)),
                   fingerprints.fingerprint_texts(docs, "doc_id", {"text": "f"})):
         assert found.count() == 0
+
+
+def test_outer_blanks_leave_fingerprints_alone(spark):
+    rows = [(1, "a b c", "a b c\n"), (2, "", " \t\n"), (3, None, "a"), (3, None, "a"), (4, "x y", "x y y"), (None, "b", "b")]
+    got = fingerprints.fingerprint_texts(spark.createDataFrame(rows, "doc_id long, text string, other string"), "doc_id", {"text": "one", "other": "two"})
+    alone = fingerprints.fingerprint_texts(spark.createDataFrame(rows, "doc_id long, text string, other string"), "doc_id", {"other": "two"})
+    found = sorted((r.doc_id or 0, r.one == r.two, r.like) for r in got.withColumn("like", fingerprints.likeness("one", "two")).collect())
+    assert [f[:2] for f in found] == [(0, True), (1, True), (2, True), (3, False), (3, False), (4, False)]
+    assert found[3][2] == 0 and 0.3 < found[5][2] < 1
+    assert sorted((r.doc_id or 0, r.two) for r in got.collect()) == sorted((r.doc_id or 0, r.two) for r in alone.collect())

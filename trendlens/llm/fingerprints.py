@@ -14,42 +14,52 @@ from pyspark.sql import functions as F
 
 SAMPLES = 64
 BLANKS = r"[\x20\x09-\x0D]+"
+_BLANK = " \t\n\v\f\r"
 _DIGITS = 4
 
 
 def draws(word: Column, sample: int) -> tuple[Column, Column, Column]:
     """Step r ~ Gamma(2,1), ln of c ~ Gamma(2,1) and offset b ~ U(0,1), fixed by the word's hash and the sample."""
-    def uniform(name: str) -> Column:
-        mixed = F.xxhash64(word.bitwiseXOR(F.xxhash64(F.lit(f"{name} {sample}"))))
-        return (F.shiftrightunsigned(mixed, 12) + F.lit(0.5)) * F.lit(2.0**-52)
+    def mixed(name: str) -> Column:
+        return F.xxhash64(word.bitwiseXOR(F.xxhash64(F.lit(f"{name} {sample}"))))
 
     def gamma(name: str) -> Column:
-        return -F.log(uniform(name + "1") * uniform(name + "2"))
+        bits = mixed(name)
+        return -F.log((F.shiftrightunsigned(bits, 32) + F.lit(0.5)) * (bits.bitwiseAND(F.lit(2**32 - 1)) + F.lit(0.5)) * F.lit(2.0**-64))
 
-    return gamma("r"), F.log(gamma("c")), uniform("b")
+    return gamma("r"), F.log(gamma("c")), (F.shiftrightunsigned(mixed("b"), 12) + F.lit(0.5)) * F.lit(2.0**-52)
 
 
 def fingerprint_texts(docs: DataFrame, key: str, texts: dict[str, str], samples: int = SAMPLES) -> DataFrame:
     """``key`` and, for each entry ``column: name`` of ``texts``, the fingerprint of ``column`` as ``name``.
 
     A fingerprint is a text of four hex digits per sample.  Equal texts have equal
-    fingerprints; a null text counts as empty, and the empty text is alike only to
-    texts without words.  Repeated rows are fingerprinted each.  Input that is
+    fingerprints, and blanks around a text change nothing.  A null or blank text counts as empty, which is alike
+    only to texts without words.  Repeated rows are fingerprinted each.  Input that is
     already partitioned by ``key`` is not shuffled again.
     """
-    listed = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in texts])
+    listed = F.array(*[F.btrim(F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(_BLANK)) for c in texts])
     rows = docs.select(F.col(key), F.monotonically_increasing_id().alias("row"), listed.alias("texts"))
     each = rows.select(key, "row", F.posexplode("texts").alias("which", "text"))
     words = each.select(key, "row", "which", F.explode(F.split(F.lower("text"), BLANKS)).alias("word"))
-    weights = words.groupBy(key, "row", "which", F.xxhash64("word").alias("hash")).agg(F.log(F.count("*").cast("double")).alias("w"))
+    times = [F.count(F.when(F.col("which") == i, 1)) for i in range(len(texts))]
+    counts = words.groupBy(key, "row", F.xxhash64("word").alias("hash")).agg(F.array(*times).alias("times"))
+    # A word that all texts have equally often is drawn for once; it belongs to part -1.
+    same = F.array_min("times") == F.array_max("times")
+    own = F.array(*[F.struct(F.lit(i).alias("part"), F.col("times")[i].alias("n")) for i in range(len(texts))])
+    shared = F.array(F.struct(F.lit(-1).alias("part"), F.col("times")[0].alias("n")))
+    parts = counts.select(key, "row", "hash", F.inline(F.when(same, shared).otherwise(own))).where("n > 0")
+    weights = parts.select(key, "row", "part", "hash", F.log(F.col("n").cast("double")).alias("w"))
     least = []
     for i in range(samples):
         r, c, b = draws(F.col("hash"), i)
         least.append(F.min(c - r * (F.floor(F.col("w") / r + b) - b + 1)).alias(f"s{i}"))
-    digits = [F.lpad(F.hex(F.pmod(F.xxhash64(f"s{i}"), F.lit(16**_DIGITS))), _DIGITS, "0") for i in range(samples)]
-    signed = weights.groupBy(key, "row", "which").agg(*least).select(key, "row", "which", F.concat(*digits).alias("signature"))
-    named = [F.max(F.when(F.col("which") == i, F.col("signature"))).alias(name) for i, name in enumerate(texts.values())]
-    return signed.groupBy(key, "row").agg(*named).drop("row")
+    drawn = weights.groupBy(key, "row", "part").agg(*least).select(key, "row", "part", F.array(*[f"s{i}" for i in range(samples)]).alias("draws"))
+    of = lambda part: F.max(F.when(F.col("part") == part, F.col("draws")))
+    every = drawn.groupBy(key, "row").agg(of(-1).alias("all"), *[of(i).alias(f"own{i}") for i in range(len(texts))])
+    digits = lambda s: F.lpad(F.hex(F.pmod(F.xxhash64(s), F.lit(16**_DIGITS))), _DIGITS, "0")
+    signature = lambda i: F.coalesce(F.zip_with("all", f"own{i}", lambda x, y: F.least(x, y)), F.col("all"), F.col(f"own{i}"))
+    return every.select(key, *[F.array_join(F.transform(signature(i), digits), "").alias(name) for i, name in enumerate(texts.values())])
 
 
 def likeness(one: str, other: str, samples: int = SAMPLES) -> Column:
