@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from tests.helpers import RUN, snapshot_row, snapshots
+from trendlens.operators import themes
 from trendlens.operators.forecast import forecast_video_views
 from trendlens.operators.metrics import metric_rows
 from trendlens.operators.themes import assign_themes, theme_trends
@@ -91,9 +92,21 @@ def test_titles_of_two_subjects_fall_into_two_themes(spark):
     assert len(theme) == 40
     assert {len({v for k, v in theme.items() if any(w in k for w in s)}) for s in (["sourdough", "crust"], ["gambit", "opening"])} == {1}
     trends = sorted((r.run_at.day, r.videos, r.total_views, r.videos_change) for r in theme_trends(metrics, titles).collect())
-    assert trends == [(1, 15, 1500, None), (1, 20, 2000, None), (2, 20, 2000, 0), (2, 20, 2000, 5)]
+    # The title without a word of its own counts in theme 0.
+    assert trends == [(1, 1, 1000, None), (1, 15, 1500, None), (1, 20, 2000, None), (2, 20, 2000, 0), (2, 20, 2000, 5)]
 
 
 def test_themes_without_titles(spark):
     rows = metric_rows(snapshots(spark, [snapshot_row("a", title=None)]))
     assert theme_trends(rows, assign_themes(rows, spark.createDataFrame([], "word string"))).collect() == []
+
+
+def test_themes_hold_every_titled_video(spark, monkeypatch):
+    """A vocabulary of two words leaves most titles without a known one."""
+    monkeypatch.setattr(themes, "VOCABULARY", 2)
+    words = ["apple pie", "apple tart", "pear cake", "pear apple", "rare thing", "2024 !!", "", None]
+    rows = spark.createDataFrame([("n", RUN, words[i % 8], 10, 1.0) for i in range(64)],
+                                 "niche string, run_at timestamp, title string, view_count long, engagement_rate double").checkpoint()
+    found = theme_trends(rows, assign_themes(rows, spark.createDataFrame([("the",)], "word string"), themes=2)).collect()
+    assert sum(r.videos for r in found) == 56 and sum(r.total_views for r in found) == 560
+    assert {r.theme for r in found if not r.theme_words} == {0} and len(found) > 1

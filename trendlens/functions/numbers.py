@@ -32,10 +32,15 @@ def age_value(text: Column) -> Column:
     return F.coalesce(parse_number(text), F.lit(1.0))
 
 
+def known_integer(text: Column) -> Column:
+    """Payload count text read as an integer (decimal digits only); else NULL."""
+    s = F.trim(text)
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+
+
 def integer_text(text: Column) -> Column:
     """Payload count text read as an integer (decimal digits only); else 0."""
-    s = F.trim(text)
-    return F.coalesce(F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint")), F.lit(0).cast("bigint"))
+    return F.coalesce(known_integer(text), F.lit(0).cast("bigint"))
 
 
 def round_exact(x: Column, decimals: int) -> Column:

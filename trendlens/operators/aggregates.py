@@ -85,6 +85,9 @@ def summary_stats(rows: DataFrame, by: list[str] = RUN_KEY, profile: DataFrame |
     A run may have very many distinct view counts, so its exact median is
     found by tasks that each hold a slice of them.
     """
+    if profile is None:
+        # Both the figures and the median read these rows, which are stored without the columns that neither needs.
+        rows = rows.select(*by, "video_id", "title", "channel_title", AGE_COLUMN, "view_count", "engagement_rate").checkpoint()
     p = run_profile(rows, by) if profile is None else profile
     median = exact_quantile(rows, by, "view_count", 0.5, "_median", spread=True)
     out = p.join(median, by, "left")

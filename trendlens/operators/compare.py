@@ -44,7 +44,7 @@ def channel_concentration(rows: DataFrame, top_n: int = 10) -> DataFrame:
 
 def niche_comparison(summary: DataFrame) -> DataFrame:
     """Niches side by side per UTC run day (a niche's later run that day), with ranks."""
-    s = summary.withColumn("run_day", utc_date(F.col("run_at")))
+    s = summary.select(*RUN_KEY, "total_videos", "avg_views", "avg_engagement_rate").withColumn("run_day", utc_date(F.col("run_at")))
     latest = s.groupBy("run_day", "niche").agg(F.max_by(F.struct(*s.columns), "run_at").alias("_s")) \
               .select("_s.*")
     day = Window.partitionBy("run_day")

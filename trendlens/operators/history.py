@@ -10,6 +10,26 @@ from trendlens.operators.ranking import top_k
 from trendlens.schemas import RUN_KEY
 
 
+def subscribers_as_of_run(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``rows`` (niche, run_at, video_id, channel_id) with the channel's last count of ``known`` at or before the run.
+
+    Counts and the runs that ask for them form one timeline per channel.  A channel asks once per run, however
+    many videos it has there, so even a channel with a large share of all rows has a short timeline.
+    """
+    rows = rows.select("niche", "run_at", "video_id", "channel_id").checkpoint()
+    named = F.coalesce(F.col("channel_id") != "", F.lit(False))
+    asked = rows.where(named).select("channel_id", "run_at").distinct()
+    nothing = F.lit(None).cast("bigint").alias("subscriber_count")
+    timeline = known.select("channel_id", "run_at", "subscriber_count", F.lit(0).alias("_asked")).unionByName(
+        asked.select("channel_id", "run_at", nothing, F.lit(1).alias("_asked")))
+    so_far = Window.partitionBy("channel_id").orderBy("run_at", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.last(F.when(F.col("_asked") == 0, F.struct("subscriber_count", F.col("run_at").alias("known_at"))), ignorenulls=True).over(so_far)
+    answers = timeline.select("channel_id", "run_at", "_asked", last.alias("_k")).where("_asked = 1").select("channel_id", "run_at", "_k.*")
+    found = rows.where(named).join(answers, ["channel_id", "run_at"], "left").select(*rows.columns, "subscriber_count", "known_at")
+    # Rows without a channel stay out of the join, where they would all meet in one task.
+    return found.unionByName(rows.where(~named).select("*", nothing, F.lit(None).cast("timestamp").alias("known_at")))
+
+
 def video_view_growth(rows: DataFrame, *carried: str) -> DataFrame:
     """Views gained by each video between its consecutive runs within a niche; ``carried`` columns stay."""
     w = Window.partitionBy("niche", "video_id").orderBy("run_at")

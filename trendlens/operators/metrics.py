@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.numbers import age_value, count_value, round_exact, round_half_even
 from trendlens.functions.text import is_tutorial
 from trendlens.operators.current import current_snapshots, latest_per_key
-from trendlens.operators.ranking import rank_desc
+from trendlens.operators.ranking import ranks_desc
 from trendlens.schemas import RAW_COLUMNS, RUN_KEY
 
 COUNT_COLUMNS = ["view_count", "like_count", "comment_count", "subscriber_count"]
@@ -46,10 +46,9 @@ def add_engagement(coerced: DataFrame) -> DataFrame:
 
 
 def add_ranks(df: DataFrame, by: list[str] = RUN_KEY) -> DataFrame:
-    """rank_by_views, rank_by_engagement, rank_by_growth within each run."""
-    df = rank_desc(df, by, "view_count", "rank_by_views")
-    df = rank_desc(df, by, "engagement_rate", "rank_by_engagement")
-    return rank_desc(df, by, "views_per_day", "rank_by_growth")
+    """rank_by_views, rank_by_engagement, rank_by_growth within each run.  ``df`` is worked out once and stored."""
+    return ranks_desc(df.checkpoint(), by, {"view_count": "rank_by_views", "engagement_rate": "rank_by_engagement",
+                                            "views_per_day": "rank_by_growth"})
 
 
 def analyzed_rows(snapshots: DataFrame) -> DataFrame:

@@ -46,6 +46,27 @@ def rank_desc(df: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
     return df.join(ranks, cond, "left").drop(*[f"_r_{b}" for b in by], "_r_v")
 
 
+def ranks_desc(df: DataFrame, by: list[str], names: dict[str, str]) -> DataFrame:
+    """``rank_desc`` for several values (column: name of its rank) from one pass over ``df``.
+
+    Whole numbers and fractions are counted in one table, each in a field of its own.
+    """
+    types = dict(df.dtypes)
+    def value(c: str) -> Column:
+        exact = types[c] in ("tinyint", "smallint", "int", "bigint")
+        return F.struct(F.when(F.lit(exact), F.col(c).cast("bigint")).alias("whole"), F.when(F.lit(not exact), F.col(c).cast("double")).alias("real"))
+
+    each = df.select(*by, F.inline(F.array(*[F.struct(F.lit(i).alias("_which"), value(c).alias("_v")) for i, c in enumerate(names)])))
+    counts = each.groupBy(*by, "_which", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = running_counts(counts, by + ["_which"], "_v", descending=True).checkpoint()
+    for i, (c, name) in enumerate(names.items()):
+        ranks = placed.where(F.col("_which") == i).select(*[F.col(b).alias(f"_r_{b}") for b in by], F.col("_v").alias("_r_v"),
+                                                          (F.col("_before") + 1).alias(name))
+        cond = [F.col(b).eqNullSafe(F.col(f"_r_{b}")) for b in by] + [value(c).eqNullSafe(F.col("_r_v"))]
+        df = df.join(ranks, cond, "left").drop(*[f"_r_{b}" for b in by], "_r_v")
+    return df
+
+
 def top_k(df: DataFrame, by: list[str], order: list[Column], k: int, pos: str = "pos") -> DataFrame:
     """First k rows of each group in ``order``, numbered 1..k in ``pos``.
 

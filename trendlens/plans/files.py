@@ -11,8 +11,9 @@ from trendlens.functions.time import utc_date
 from trendlens.operators import metrics
 from trendlens.operators.current import current_snapshots
 from trendlens.plans.reports import RunSections
-from trendlens.schemas import ANALYZED, RAW_COLUMNS, SNAPSHOT, VIDEO_KEY
+from trendlens.schemas import ANALYZED, RAW_COLUMNS, RUN_KEY, SNAPSHOT, VIDEO_KEY
 from trendlens.session import job_dir
+from trendlens.sources import versions
 from trendlens.sources.files import (read_report_csv, read_run_csv, read_run_json, run_at_from_id, write_run_csv,
                                      write_run_json)
 from trendlens.sources.store import append_latest, list_folders, path_exists, read_latest, read_runs, with_run_id, write_runs
@@ -127,3 +128,11 @@ def merge_raw_loads(spark: SparkSession, root: str, table: str | None = None) ->
 
 def read_current_raw(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(read_runs(spark, table, SNAPSHOT), VIDEO_KEY, LOAD_ORDER).select(*SNAPSHOT.fieldNames())
+
+
+def compact_current_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write a clean version of the tables that only grow, and count each run's rows before and after."""
+    store = store or job_dir(spark, "table_versions")
+    before = versions.rows_per_run(spark, versions.current_folder(spark, root, store), "stored_rows")
+    after = versions.rows_per_run(spark, versions.compact(spark, root, store), "kept_rows")
+    return before.join(after, ["table_name", *RUN_KEY])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import aggregates as agg
 from trendlens.operators import compare, forecast, history, publishing, quality, sketches, themes
+from trendlens.operators.current import current_snapshots
 from trendlens.operators.identity import channel_components
 from trendlens.operators.metrics import newest_metric_rows
 from trendlens.plans.analysis import metric_rows, snapshots, stop_words
@@ -39,6 +40,13 @@ def channel_subscriber_history(spark: SparkSession, root: str) -> DataFrame:
     return history.channel_subscriber_history(payloads.channel_stats(read_table(spark, root, "channel_responses")))
 
 
+def subscribers_as_of_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each video with its channel's last known subscriber count at its run."""
+    shared_root(spark)
+    known = payloads.known_subscribers(read_table(spark, root, "channel_responses"))
+    return history.subscribers_as_of_run(current_snapshots(snapshots(spark, root)), known)
+
+
 def cross_niche_channels(spark: SparkSession, root: str) -> DataFrame:
     return compare.cross_niche_channels(metric_rows(spark, root))
 
@@ -48,7 +56,7 @@ def channel_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def niche_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return compare.niche_comparison(agg.summary_stats(metric_rows(spark, root)))
+    return compare.niche_comparison(agg.run_profile(metric_rows(spark, root)))
 
 
 def engagement_by_search_keyword(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.session import job_dir
 from trendlens.sources.tables import read_table
-from trendlens.streaming import jobs
+from trendlens.streaming import jobs, overdue
 
 
 def _source(root: str, name: str) -> str:
@@ -47,3 +47,10 @@ def stream_keyword_counts(spark: SparkSession, root: str, work: str | None = Non
     jobs.running_totals_stream(spark, _source(root, "video_snapshots"), f"{work}/current", f"{work}/totals",
                                f"{work}/checkpoint", lambda cur: jobs.keyword_counts(cur, stops))
     return jobs.read_totals(spark, f"{work}/totals", ["niche", "run_at", "word", "count"])
+
+
+def hit_details_overdue(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Found videos whose details came more than an hour after them, or not at all."""
+    work = work or job_dir(spark, "hit_details_overdue")
+    overdue.watch_details_stream(spark, _source(root, "search_responses"), _source(root, "video_responses"), f"{work}/times", f"{work}/checkpoint")
+    return overdue.read_overdue(spark, f"{work}/times")

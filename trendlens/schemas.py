@@ -53,7 +53,7 @@ VIDEO_BODY = _struct(("items", T.ArrayType(_struct(
                         ("thumbnails", _struct(("high", _struct(("url", S))))))),
     ("statistics", _struct(("viewCount", S), ("likeCount", S), ("commentCount", S)))))))
 CHANNEL_BODY = _struct(("items", T.ArrayType(_struct(
-    ("id", S), ("statistics", _struct(("subscriberCount", S)))))))
+    ("id", S), ("statistics", _struct(("subscriberCount", S), ("hiddenSubscriberCount", S)))))))
 
 # Collected raw table (typed), as the analysis receives it.
 RAW_VIDEOS = _struct(("video_id", S), ("title", S), ("channel_id", S), ("channel_title", S),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.numbers import integer_text
+from trendlens.functions.numbers import integer_text, known_integer
 from trendlens.operators.current import latest_per_key
 from trendlens.schemas import CHANNEL_BODY, SEARCH_BODY, VIDEO_BODY
 
@@ -81,6 +81,18 @@ def channel_stats(channel_responses: DataFrame) -> DataFrame:
     return best.select("niche", "run_at", "channel_id", "subscriber_count")
 
 
+def known_subscribers(channel_responses: DataFrame) -> DataFrame:
+    """The subscriber count that each lookup run learned of a channel, in whichever niche it ran.
+
+    A missing, empty or hidden count says nothing, while 0 is a count.  The greatest fetch_seq wins, then the later item.
+    """
+    stats = F.col("it.statistics")
+    known = F.when(~F.coalesce(F.lower(F.trim(stats["hiddenSubscriberCount"])) == "true", F.lit(False)), known_integer(stats["subscriberCount"]))
+    items = _items(channel_responses, CHANNEL_BODY).select(
+        "run_at", F.col("it.id").alias("channel_id"), "fetch_seq", "item_pos", known.alias("subscriber_count")).where("subscriber_count is not null")
+    return items.groupBy("channel_id", "run_at").agg(F.max_by("subscriber_count", F.struct("fetch_seq", "item_pos")).alias("subscriber_count"))
+
+
 def rejected_payloads(search_responses: DataFrame, video_responses: DataFrame,
                       channel_responses: DataFrame) -> DataFrame:
     """Stored rows that cannot feed a run, with the first reason that applies."""
