@@ -90,6 +90,35 @@ def test_similar_groups_equal_all_pairs(spark):
     assert kept.columns == table(spark, rows).columns
 
 
+def test_large_families_equal_all_pairs(spark, monkeypatch):
+    """Blocks of a few sets, groups of copies across them, and copies of copies that lose touch with the first."""
+    monkeypatch.setattr(similar_documents, "BLOCK_NODES", 5)
+    monkeypatch.setattr(similar_documents, "MANY", 2)
+    rng = random.Random(11)
+    rows = []
+    for start in (0, 1000, 2000):
+        words = prose(rng, 70).split()
+        for i in range(45):
+            rows.append((start + i, " ".join(words)))
+            words[rng.randrange(len(words))] = rng.choice(WORDS)
+            if start == 1000:
+                words[:] = rows[-1 - i][1].split() if i % 3 else words
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents.similar_groups(table(spark, rows)).collect()}
+    assert got == brute_groups(rows)
+
+
+def test_pages_with_common_parts_form_no_family(spark, tmp_path):
+    rng = random.Random(3)
+    frame = [prose(rng, 35) for _ in range(8)]
+    rows = [(i, " ".join(f"{part} {' '.join(f'u{rng.random()}' for _ in range(11))}" for part in frame)) for i in range(150)]
+    docs = table(spark, rows).select("doc_id", "text")
+    sets = similar_documents.shingle_sets(docs)
+    nodes = sets.selectExpr("node", "n_shingles", "sketch", "doc_id first_id")
+    shared = similar_documents.shared_signatures(docs)
+    assert shared.where("many").count() > 0
+    assert similar_documents.candidate_edges(docs, shared, nodes, str(tmp_path)).count() == 0
+
+
 def test_odd_rows_have_groups(spark):
     found = similar_documents.similar_groups(table(spark, odd_rows())).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 5), (6, 6)]

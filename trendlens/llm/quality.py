@@ -159,3 +159,10 @@ def score_quality(docs: DataFrame, model: QualityModel, accept: float = ACCEPT)
 
     schema = type(kept.schema)(list(kept.schema.fields)).add("score", "double").add("predicted", "integer")
     return kept.mapInArrow(score, schema)
+
+
+def drop_poor(docs: DataFrame, model: QualityModel, accept: float = ACCEPT) -> DataFrame:
+    """The rows of ``docs`` that score ``accept`` or more, with all their columns as they were."""
+    aside = {c: f"_own_{c}" for c in ("score", "predicted") if c in docs.columns}
+    kept = score_quality(docs.withColumnsRenamed(aside), model, accept).where("predicted = 1").drop("score", "predicted")
+    return kept.withColumnsRenamed({v: k for k, v in aside.items()})

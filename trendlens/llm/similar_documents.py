@@ -3,21 +3,22 @@
 1. Every text becomes a set of shingle hashes.  Equal sets are one node.
 2. Sets that could be similar share a partition signature.  Signatures that few sets
    share give candidate pairs, thinned by a bound on their difference.  Signatures that many sets
-   share are skipped by every set that has enough others; the rest join a hub.
-3. Candidates connect nodes into families.  Inside a family, all sets are compared exactly through
-   an inverted index, in blocks if it is large.
+   share cost too much, and every set that has enough others skips them.  A set that hasn't pays for
+   finer ones: all its shingles, of which it skips the common ones again.  Only sets made almost
+   wholly of common shingles are left; these join a hub.
+3. Candidates connect nodes into families.  Inside a family, sets are compared exactly unless they are linked
+   through others already.  A large family is split into blocks that all hold one set in common; across blocks
+   only sets outside the family's main group are compared.
 4. Links connect documents into groups.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.partition_signatures import signatures
@@ -95,8 +96,35 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(nodes[of[part]]),
                                                       pa.array(spare[part].astype(np.int32))], ["key", "node", "spare"])
 
-    rows = docs.mapInArrow(emit, "key long, node long, spare int")
-    return rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_runs, "a long, b long, spare int, many boolean")
+    return _met(docs.mapInArrow(emit, "key long, node long, spare int"))
+
+
+def _met(signed: DataFrame) -> DataFrame:
+    return signed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_runs, "a long, b long, spare int, many boolean")
+
+
+def shared_elements(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The same rows as ``shared_signatures`` for ``nodes`` (node, first_id), with every shingle as a signature.
+
+    Of n shingles a similar partner lacks n // 5 at most, so a set can do without all but one more than these.
+    """
+    def emit(batches):
+        for batch in batches:
+            for at, texts in text_slices(batch.column("text")):
+                hashes, first = shingles(words(texts))
+                names, sizes = _nodes(hashes, first), np.diff(first)
+                same = np.repeat(names == batch.column("node").slice(at, len(texts)).to_numpy(), sizes)
+                spare = np.repeat(2 * (sizes - sizes // 5 - 1), sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[same].view(np.int64)), pa.array(np.repeat(names, sizes)[same]),
+                                                  pa.array(spare[same].astype(np.int32))], ["key", "node", "spare"])
+
+    texts = docs.join(nodes.select("node", F.col("first_id").alias("doc_id")), "doc_id").select("text", "node")
+    return _met(texts.mapInArrow(emit, "key long, node long, spare int"))
+
+
+def _overspent(many: DataFrame) -> DataFrame:
+    """Nodes that lose more signatures than they can spare, so they might meet a partner only there."""
+    return many.groupBy("node", "spare").count().where(F.col("count") > F.shiftright("spare", 1)).select("node").distinct()
 
 
 def _runs(batches):
@@ -146,12 +174,13 @@ def _run_batch(a: np.ndarray, b: np.ndarray, spare: np.ndarray, many: bool) -> p
                                       ["a", "b", "spare", "many"])
 
 
-def candidate_edges(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+def candidate_edges(docs: DataFrame, shared: DataFrame, nodes: DataFrame, stored: str) -> DataFrame:
     """Edges (a, b) that connect, directly or through others, any two nodes that may be similar."""
     many = shared.where("many").select(F.col("a").alias("key"), F.col("b").alias("node"), "spare")
-    # A set that loses more signatures than it can spare might meet a partner only here.
-    short = many.groupBy("node", "spare").count().where(F.col("count") > F.shiftright("spare", 1)).select("node").distinct()
-    exposed = many.join(short, "node").select("key", "node")
+    shared_elements(docs, nodes.join(_overspent(many), "node")).write.parquet(f"{stored}/elements")
+    finer = docs.sparkSession.read.parquet(f"{stored}/elements")
+    common = _overspent(finer.where("many").select(F.col("b").alias("node"), "spare"))
+    exposed = many.join(common, "node").select("key", "node")
     hubs = exposed.groupBy("key").agg(F.min("node").alias("hub"))
     through_hubs = exposed.join(hubs, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
 
@@ -162,47 +191,59 @@ def candidate_edges(shared: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
     side = lambda name, n, sketch: nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(n), F.col("sketch").alias(sketch))
-    pairs = shared.where("not many").select("a", "b").distinct().join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b")
+    pairs = shared.unionByName(finer).where("not many").select("a", "b").distinct().join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b")
     return pairs.select("a", "b", "n", "m", "x", "y").mapInArrow(thin, "a long, b long").unionByName(through_hubs)
 
 
-def _links(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    """Similar pairs among some sets, only as many as connect them; between two blocks, only pairs across."""
-    frame = frame.sort_values("node", ignore_index=True)
-    sets = [np.frombuffer(x, np.uint64) for x in frame["hashes"]]
+def links_among(sets: list[np.ndarray], group: np.ndarray, outer: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs of sets, only as many as connect those in different groups; one of each pair is ``outer``."""
     sizes = np.array([len(x) for x in sets])
-    node, block = frame["node"].to_numpy(), frame["block"].to_numpy()
-    across = key[1] != key[2]
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, code = np.unique(np.concatenate(sets), return_inverse=True)
-    holders = owner[np.argsort(code, kind="stable")]
-    ends = np.cumsum(np.bincount(code))
-    begins = ends - np.diff(np.append(0, ends))
     first = np.cumsum(sizes) - sizes
-    group = np.arange(len(sets))
-    out = []
+    values, code = np.unique(np.concatenate(sets), return_inverse=True)
+    held, open_ = np.zeros(len(values), bool), np.ones(len(sets), bool)
+    group, out = group.copy(), []
     for i in range(len(sets)):
-        own = code[first[i]:first[i] + sizes[i]]
-        n = ends[own] - begins[own]
-        common = np.bincount(holders[np.repeat(begins[own] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
-        near = similar(common, sizes[i], sizes) & (group != group[i])
-        if across:
-            near &= block != block[i]
-        for j in np.flatnonzero(near).tolist():
+        open_[i] = False
+        others = np.flatnonzero(open_ & (group != group[i]) & (outer | outer[i]) & (5 * sizes >= 4 * sizes[i]) & (4 * sizes <= 5 * sizes[i]))
+        if not len(others):
+            continue
+        own, n = code[first[i]:first[i] + sizes[i]], sizes[others]
+        held[own] = True
+        start = np.cumsum(n) - n
+        common = np.add.reduceat(held[code[np.repeat(first[others] - start, n) + np.arange(n.sum())]], start, dtype=np.int64)
+        held[own] = False
+        for j in others[similar(common, sizes[i], n)].tolist():
             if group[j] != group[i]:
                 group[group == group[j]] = group[i]
-                out.append((node[i], node[j]))
+                out.append((i, j))
+    return out
+
+
+def _block_links(frame: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    for _, family in frame.groupby("component"):
+        node = family["node"].to_numpy()
+        pairs = links_among([np.frombuffer(x, np.uint64) for x in family["hashes"]], np.unique(family["label"], return_inverse=True)[1], family["outer"].to_numpy())
+        out += [(node[i], node[j]) for i, j in pairs]
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
-def verified_links(docs: DataFrame, families: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links (a, b) between similar nodes of one family, enough to connect all that are linked."""
-    by_size = Window.partitionBy("component").orderBy("n_shingles", "node")
-    members = families.join(nodes.select("node", "n_shingles", "first_id"), "node")
-    members = members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_NODES).cast("int")).checkpoint()
-    tasks = max(1, math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 0) / TASK_SHINGLES))
-    blocks = members.groupBy("component").agg((F.max("block") + 1).alias("blocks"))
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """``members`` with the number of blocks of their family as ``name``, from how many sets and shingles it has."""
+    size = members.groupBy("component").agg(F.ceil(F.greatest(F.sum("n_shingles") / TASK_SHINGLES, F.count("*") / BLOCK_NODES)).cast("int").alias(name))
+    return members.join(size, "component")
+
+
+def _in_blocks(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
+
+def _block_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+
+def family_sets(docs: DataFrame, families: DataFrame, nodes: DataFrame) -> DataFrame:
+    """component, node, n_shingles and hashes of all members of families."""
     def collect(batches):
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
@@ -211,20 +252,46 @@ def verified_links(docs: DataFrame, families: DataFrame, nodes: DataFrame) -> Da
                 # A repeated doc_id may bring another text along.
                 same = pa.array(_nodes(hashes, first) == part.column("node").to_numpy())
                 sets = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())
-                whole = pa.RecordBatch.from_arrays([*(part.column(c) for c in ("component", "node", "block", "blocks")), sets],
-                                                   ["component", "node", "block", "blocks", "hashes"])
+                whole = pa.RecordBatch.from_arrays([part.column("component"), part.column("node"), pa.array(np.diff(first)), sets],
+                                                   ["component", "node", "n_shingles", "hashes"])
                 yield whole.filter(same)
 
-    texts = docs.join(members.join(blocks, "component").withColumnRenamed("first_id", "doc_id"), "doc_id")
-    sets = texts.select("text", "component", "node", "block", "blocks").mapInArrow(
-        collect, "component long, node long, block int, blocks int, hashes binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    small = F.col("blocks") == 1
-    dealt = sets.select("*", other).select(
-        F.when(small, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("task"),
-        F.when(small, -1).otherwise(F.least("block", "other")).alias("low"),
-        F.when(small, -1).otherwise(F.greatest("block", "other")).alias("high"), "node", "block", "hashes")
-    return dealt.groupBy("task", "low", "high").applyInPandas(_links, "a long, b long")
+    members = families.join(nodes.select("node", F.col("first_id").alias("doc_id")), "node")
+    return docs.join(members, "doc_id").select("text", "component", "node").mapInArrow(
+        collect, "component long, node long, n_shingles long, hashes binary")
+
+
+def verified_links(docs: DataFrame, families: DataFrame, nodes: DataFrame, stored: str) -> DataFrame:
+    """Node and group (component) of the nodes linked to others."""
+    spark = docs.sparkSession
+    family_sets(docs, families, nodes).write.parquet(f"{stored}/families")
+    # The same text may be stored under one id more than once.
+    sets = _blocks(spark.read.parquet(f"{stored}/families").dropDuplicates(["node"]), "blocks")
+    columns = ["component", "node", "label", "outer", "hashes"]
+    schema = "a long, b long"
+
+    # Every block of a family also holds the family's least node, so copies of one page meet through it.
+    least = F.col("node") == F.col("component")
+    dealt = sets.select("component", "node", F.col("node").alias("label"), F.lit(True).alias("outer"), "hashes", "blocks", "n_shingles",
+                        F.explode(F.when(least, _in_blocks("blocks")).otherwise(F.array(_block_of("blocks")))).alias("block"))
+    tasks = (sets.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES + 1
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component"))
+    dealt.select(task.alias("task"), "block", *columns).groupBy("task", "block").applyInPandas(_block_links, schema).write.parquet(f"{stored}/links")
+    links = spark.read.parquet(f"{stored}/links")
+    groups = connected_components(links)
+
+    # What a large family's main group doesn't hold yet is compared with all of the family.
+    large = sets.where("blocks > 1").join(groups.select("node", F.col("component").alias("label")), "node", "left")
+    large = large.withColumn("label", F.coalesce("label", "node"))
+    main = large.groupBy("component", "label").count().groupBy("component").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+    outside = _blocks(large.join(main, "component").where("label <> main"), "outer_blocks").select("component", "node", "label", "hashes", "blocks", "outer_blocks")
+    if outside.isEmpty():
+        return groups
+    every = large.join(outside.select("component", "outer_blocks").distinct(), "component")
+    inner = every.select(*[F.lit(False).alias(c) if c == "outer" else c for c in columns], _block_of("blocks").alias("block"), F.explode(_in_blocks("outer_blocks")).alias("outer_block"))
+    outer = outside.select(*[F.lit(True).alias(c) if c == "outer" else c for c in columns], _block_of("outer_blocks").alias("outer_block"), F.explode(_in_blocks("blocks")).alias("block"))
+    more = inner.unionByName(outer).groupBy("component", "block", "outer_block").applyInPandas(_block_links, schema)
+    return connected_components(links.unionByName(more))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -241,8 +308,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = spark.read.parquet(f"{stored}/sets")
     nodes = sets.where("node is not null and doc_id is not null").groupBy("node", "n_shingles", "sketch").agg(F.min("doc_id").alias("first_id"))
     shared_signatures(docs).write.parquet(f"{stored}/shared")
-    families = connected_components(candidate_edges(spark.read.parquet(f"{stored}/shared"), nodes))
-    links = connected_components(verified_links(docs, families, nodes))
+    families = connected_components(candidate_edges(docs, spark.read.parquet(f"{stored}/shared"), nodes, stored))
+    links = verified_links(docs, families, nodes, stored)
     grouped = nodes.select("node", "first_id").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = grouped.join(least, "component").select("node", "component_id")

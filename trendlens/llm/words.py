@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 SHINGLE = 5
 
 _SPACE = np.zeros(256, bool)
