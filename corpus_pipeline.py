@@ -12,8 +12,7 @@ from trendlens.session import job_dir
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from all labelled rows, doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
-    return scored.where("predicted = 1").select(*docs.columns)
+    return quality.drop_poor(docs, quality.fit_quality(docs, labels))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
