@@ -134,6 +134,14 @@ def test_widespread_lines_stay_in_one_document(spark):
     assert got[25].text == "near\nfew" and got[90].text is None and got[None].text == "shared line" and got[0].score == "mine"
 
 
+def test_lines_of_long_texts_and_clashing_columns(spark):
+    rows = [(i, f"only {i}\n" * 3000 + "everywhere", f"s{i}", i, "k") for i in range(11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int, keys string")
+    got = {r.doc_id: r for r in boilerplate.remove_widespread_lines(docs).collect()}
+    assert got[0].text == rows[0][1] and all(got[i].text == rows[i][1].removesuffix("\neverywhere") for i in range(1, 11))
+    assert all((r._id, r["keys"], r.removed_lines) == (i, "k", int(i > 0)) for i, r in got.items())
+
+
 def test_contamination_tolerates_replaced_words(spark):
     rng = random.Random(5)
     item = prose(rng, 30).split()

@@ -11,6 +11,7 @@ MIN_SITES = 10
 SKETCH_BITS = 12
 # Estimates this close to the threshold are counted exactly; four times the sketch's standard error.
 MARGIN = 0.07
+PARTS = 16
 _BLANKS = " \t\n\v\f\r"
 
 
@@ -41,7 +42,8 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     spread = spread.checkpoint()
     sure = F.col("sites") > min_sites * (1 + MARGIN) + 1
     near = spread.where(~sure)
-    exact = (found.join(near.select("key"), "key", "left_semi").select("key", "site").distinct()
+    # A line counts once per site before it meets the list, however many documents hold it.
+    exact = (found.select("key", "site").distinct().join(near.select("key"), "key", "left_semi")
              .groupBy("key").count().where(F.col("count") >= min_sites).select("key"))
     return spread.where(sure).select("key", "first_id").unionByName(near.join(exact, "key").select("key", "first_id"))
 
@@ -53,14 +55,16 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
     is lost from the corpus as a whole.  No row is dropped: a document may end
     up empty.  Null texts stay null; rows without a doc_id stay as they are.
     """
-    shared = widespread_lines(docs, min_sites)
-    drop = (lines(docs).join(shared, "key").where(F.col("doc_id") > F.col("first_id"))
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_drop")))
-    kept = docs.drop("removed_lines").join(drop, F.col("doc_id") == F.col("_id"), "left")
-    all_lines = F.split("text", "\n")
-    left = F.filter(all_lines, lambda line: ~F.coalesce(F.array_contains("_drop", _line_key(line)), F.lit(False)))
-    touched = F.col("_drop").isNotNull()
-    return (kept.withColumn("_left", F.when(touched, left))
-            .withColumn("removed_lines", F.when(touched, F.size(all_lines) - F.size("_left")).otherwise(0))
-            .withColumn("text", F.when(touched, F.array_join("_left", "\n")).otherwise(F.col("text")))
-            .drop("_id", "_drop", "_left"))
+    # The short list of shared lines goes to every part of the documents, so one common line fills no task by itself.
+    shared = widespread_lines(docs, min_sites).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    found = lines(docs).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    drop = (found.join(shared, ["key", "part"]).where(F.col("doc_id") > F.col("first_id"))
+            .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+    whole = docs.drop("removed_lines")
+    rows = whole.select("doc_id", F.struct("*").alias("row")).join(drop, "doc_id", "left")
+    all_lines = F.split("row.text", "\n")
+    left = F.filter(all_lines, lambda line: ~F.coalesce(F.array_contains("keys", _line_key(line)), F.lit(False)))
+    rows = rows.select("row", F.when(F.col("keys").isNotNull(), left).alias("left"))
+    text = F.when(F.col("left").isNotNull(), F.array_join("left", "\n")).otherwise(F.col("row.text"))
+    removed = F.when(F.col("left").isNotNull(), F.size(all_lines) - F.size("left")).otherwise(0)
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in whole.columns], removed.alias("removed_lines"))
