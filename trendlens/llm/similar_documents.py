@@ -4,8 +4,7 @@
 2. Sets that could be similar share a partition signature.  Signatures that few sets
    share give candidate pairs, thinned by a bound on their difference.  Signatures that many sets
    share cost too much, and every set that has enough others skips them.  A set that hasn't pays for
-   finer ones: all its shingles, of which it skips the common ones again.  Only sets made almost
-   wholly of common shingles are left; these join a hub.
+   finer ones: its rarest shingles.  Only sets made almost wholly of common shingles are left; these join a hub.
 3. Candidates connect nodes into families.  Inside a family, sets are compared exactly unless they are linked
    through others already.  A large family is split into blocks that all hold one set in common; across blocks
    only sets outside the family's main group are compared.
@@ -29,6 +28,7 @@ from trendlens.session import job_dir
 MANY = 16
 BLOCK_NODES = 2048
 TASK_SHINGLES = 1_000_000
+CELL_BITS = 18
 _SEEN = 200_000
 
 
@@ -103,23 +103,68 @@ def _met(signed: DataFrame) -> DataFrame:
     return signed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_runs, "a long, b long, spare int, many boolean")
 
 
-def shared_elements(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The same rows as ``shared_signatures`` for ``nodes`` (node, first_id), with every shingle as a signature.
-
-    Of n shingles a similar partner lacks n // 5 at most, so a set can do without all but one more than these.
-    """
-    def emit(batches):
+def hashed_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, n_shingles and hashes of some ``nodes`` (node, first_id)."""
+    def collect(batches):
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 hashes, first = shingles(words(texts))
-                names, sizes = _nodes(hashes, first), np.diff(first)
-                same = np.repeat(names == batch.column("node").slice(at, len(texts)).to_numpy(), sizes)
-                spare = np.repeat(2 * (sizes - sizes // 5 - 1), sizes)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[same].view(np.int64)), pa.array(np.repeat(names, sizes)[same]),
-                                                  pa.array(spare[same].astype(np.int32))], ["key", "node", "spare"])
+                node = batch.column("node").slice(at, len(texts))
+                sets = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())
+                # A repeated doc_id may bring another text along.
+                same = pa.array(_nodes(hashes, first) == node.to_numpy())
+                yield pa.RecordBatch.from_arrays([node, pa.array(np.diff(first)), sets], ["node", "n_shingles", "hashes"]).filter(same)
 
     texts = docs.join(nodes.select("node", F.col("first_id").alias("doc_id")), "doc_id").select("text", "node")
-    return _met(texts.mapInArrow(emit, "key long, node long, spare int"))
+    # The same text may be stored under one id more than once.
+    return texts.mapInArrow(collect, "node long, n_shingles long, hashes binary").dropDuplicates(["node"])
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def common_cells(sets: DataFrame) -> np.ndarray:
+    """About how many sets hold the shingles of each cell, from the cells that any task meets repeatedly."""
+    def count(batches):
+        total = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for own in batch.column("hashes").to_pylist():
+                np.add.at(total, _cells(np.frombuffer(own, np.uint64)), 1)
+        often = np.flatnonzero(total >= 4)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], ["cell", "n"])
+
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    for cell, n in sets.select("hashes").mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").collect():
+        counts[cell] = n
+    return counts
+
+
+def _slack(sizes):
+    return sizes // 20 + 1
+
+
+def shared_elements(sets: DataFrame) -> DataFrame:
+    """The same rows as ``shared_signatures`` for ``sets``, with the rarest shingles of each as its signatures.
+
+    Of n shingles a similar partner lacks n // 5 at most.  In an order that is the same for all sets, two similar ones
+    therefore share one of their first n // 5 + 1 shingles, and k more of them if each gives k more; so many can be spared.
+    """
+    counts = common_cells(sets)
+
+    def emit(batches):
+        for batch in batches:
+            out = []
+            for node, raw in zip(batch.column("node").to_pylist(), batch.column("hashes").to_pylist()):
+                own = np.frombuffer(raw, np.uint64)
+                n = len(own)
+                rarest = own[np.lexsort((own, counts[_cells(own)]))[:n // 5 + 1 + _slack(n)]]
+                out.append((rarest, np.full(len(rarest), node), np.full(len(rarest), 2 * _slack(4 * n // 5))))
+            if out:
+                keys, nodes, spare = (np.concatenate(x) for x in zip(*out))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(spare.astype(np.int32))], ["key", "node", "spare"])
+
+    return _met(sets.select("node", "hashes").mapInArrow(emit, "key long, node long, spare int"))
 
 
 def _overspent(many: DataFrame) -> DataFrame:
@@ -177,8 +222,10 @@ def _run_batch(a: np.ndarray, b: np.ndarray, spare: np.ndarray, many: bool) -> p
 def candidate_edges(docs: DataFrame, shared: DataFrame, nodes: DataFrame, stored: str) -> DataFrame:
     """Edges (a, b) that connect, directly or through others, any two nodes that may be similar."""
     many = shared.where("many").select(F.col("a").alias("key"), F.col("b").alias("node"), "spare")
-    shared_elements(docs, nodes.join(_overspent(many), "node")).write.parquet(f"{stored}/elements")
-    finer = docs.sparkSession.read.parquet(f"{stored}/elements")
+    read = docs.sparkSession.read
+    hashed_sets(docs, nodes.join(_overspent(many), "node")).write.parquet(f"{stored}/crowded")
+    shared_elements(read.parquet(f"{stored}/crowded")).write.parquet(f"{stored}/elements")
+    finer = read.parquet(f"{stored}/elements")
     common = _overspent(finer.where("many").select(F.col("b").alias("node"), "spare"))
     exposed = many.join(common, "node").select("key", "node")
     hubs = exposed.groupBy("key").agg(F.min("node").alias("hub"))
@@ -242,31 +289,11 @@ def _block_of(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
 
 
-def family_sets(docs: DataFrame, families: DataFrame, nodes: DataFrame) -> DataFrame:
-    """component, node, n_shingles and hashes of all members of families."""
-    def collect(batches):
-        for batch in batches:
-            for at, texts in text_slices(batch.column("text")):
-                part = batch.slice(at, len(texts))
-                hashes, first = shingles(words(texts))
-                # A repeated doc_id may bring another text along.
-                same = pa.array(_nodes(hashes, first) == part.column("node").to_numpy())
-                sets = pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())
-                whole = pa.RecordBatch.from_arrays([part.column("component"), part.column("node"), pa.array(np.diff(first)), sets],
-                                                   ["component", "node", "n_shingles", "hashes"])
-                yield whole.filter(same)
-
-    members = families.join(nodes.select("node", F.col("first_id").alias("doc_id")), "node")
-    return docs.join(members, "doc_id").select("text", "component", "node").mapInArrow(
-        collect, "component long, node long, n_shingles long, hashes binary")
-
-
 def verified_links(docs: DataFrame, families: DataFrame, nodes: DataFrame, stored: str) -> DataFrame:
     """Node and group (component) of the nodes linked to others."""
     spark = docs.sparkSession
-    family_sets(docs, families, nodes).write.parquet(f"{stored}/families")
-    # The same text may be stored under one id more than once.
-    sets = _blocks(spark.read.parquet(f"{stored}/families").dropDuplicates(["node"]), "blocks")
+    hashed_sets(docs, nodes.join(families, "node")).write.parquet(f"{stored}/families")
+    sets = _blocks(spark.read.parquet(f"{stored}/families").join(families, "node"), "blocks")
     columns = ["component", "node", "label", "outer", "hashes"]
     schema = "a long, b long"
 
