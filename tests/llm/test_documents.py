@@ -153,6 +153,10 @@ def test_contamination_tolerates_replaced_words(spark):
     assert set(found) == {20, 21, 23} and found[23].item_id == 9 and (found[20].item_id, found[20].at_word, found[20].matched_words) == (7, 50, 30)
     left = contamination.drop_contaminated(table(spark, rows), benchmark)
     assert left.count() == len(rows) - 3
+    # An item of one word, given twice, removes no text that merely mentions it.
+    short = spark.createDataFrame([(1, "Paris"), (1, "Paris")], "item_id long, text string")
+    towns = table(spark, [(1, "we saw paris in spring"), (2, " paris\n"), (None, "paris")])
+    assert sorted(r.doc_id or 0 for r in contamination.drop_contaminated(towns, short).collect()) == [0, 1]
 
 
 def overlaps(item, patterns):

@@ -1,6 +1,8 @@
 """Page extraction and chat formatting on made-up pages and chat turns."""
 
 import json
+import random
+import time
 
 from trendlens.llm import chat, main_text
 
@@ -24,6 +26,41 @@ def test_main_text_leaves_furniture_out(spark):
     assert texts == [(0, "", 0), (1, EXPECTED, n), (1, EXPECTED, n), (2, EXPECTED, n), (3, "", 0), (4, "", 0), (5, "only", 4)]
 
 
+def test_names_alone_do_not_decide():
+    """Learned scores as pages with plain names give them."""
+    scores = {"footer": -3.0, "div.ad": -3.0, "body": 3.0, "nav.links/a": -3.0}
+    text = " ".join(f"word{i}" for i in range(60))
+    body = f"<h1>Head line</h1><p>{text}</p><p>{text}.</p>"
+    links = "".join(f"<li><a href='/{i}'>topic {i}</a></li>" for i in range(6))
+    around = [f"<div class='topnav'>{links}</div>", f"<div class='x1'><ul>{links}</ul></div>", "<div class='col-right'><p>Weather and stars for today</p></div>",
+              "<div class='discussion'>" + "<p>I liked the part about words very much.</p>" * 40 + "</div>", "<div id=promo-box>Buy now</div>", "<object data=x>"]
+    for wrap in ('<div class="post social science">', '<div id="promoted-story">', "<div>", "<section class='text'>"):
+        end = wrap[:wrap.index(" ") if " " in wrap else -1].replace("<", "</") + ">"
+        for i in range(len(around)):
+            found = main_text.main_text("".join(around[:i]) + wrap + body + end + "".join(around[i:]), scores)
+            assert found == f"Head line\n\n{text}\n\n{text}.", (wrap, i)
+
+
+def test_best_stretch_equals_all_stretches():
+    rng = random.Random(1)
+    for _ in range(300):
+        values = [rng.randint(-4, 4) for _ in range(rng.randrange(12))]
+        spans = [(sum(values[a:b]), -a, -b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)]
+        start, end = main_text.best_stretch(values)
+        assert sum(values[start:end]) == max([0] + [s[0] for s in spans])
+
+
+def test_time_grows_with_the_page():
+    """Many hidden tags without an end, and many open sections."""
+    def seconds(n):
+        page = "<object><p>some words here " * n + "<div class=a>x" * (n // 10)
+        started = time.process_time()
+        main_text.main_text(page, {})
+        return time.process_time() - started
+    seconds(1000)
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.02)
+
+
 def test_records_of_all_layouts_become_the_same_turns(spark):
     records = [{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]},
                {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}]},

@@ -25,6 +25,7 @@ MASKS = (("1", 1, 1), ("11", 2, 2), ("111", 3, 3),
          ("11111", 11, ANY), ("111011", 11, ANY), ("110111", 11, ANY), ("111101", 11, ANY), ("101111", 11, ANY))
 ENOUGH_WORDS = 13
 ENOUGH_SHARE = 0.8
+LEAST_WORDS = 5
 BLOCK_BYTES = 32_000_000
 _SIEVE_BITS = 22
 _COMPARED_WORDS = 1 << 21
@@ -156,6 +157,12 @@ def _searcher(docs: DataFrame, item_ids: list, texts: list[str]):
     return search
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(find_contamination(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item.
+
+    An overlap of fewer than ``least_words`` equal words (5) removes only a document that consists of nothing else, so an
+    item such as a city's name doesn't empty the corpus.  Repeated items change nothing; rows without a doc_id stay.
+    """
+    found = find_contamination(docs, benchmark).groupBy("doc_id").agg(F.max("matched_words").alias("matched"))
+    whole = F.regexp_count(docs["text"], F.lit(r"[^\x20\x09-\x0D]+")) == found["matched"]
+    return docs.join(found, (docs["doc_id"] == found["doc_id"]) & ((found["matched"] >= least_words) | whole), "left_anti")

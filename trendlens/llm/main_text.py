@@ -3,6 +3,9 @@
 Words score by the part of the page they stand in, tags cost a little.  Scores are log
 odds learned from pages that mark their own article.  The contiguous stretch with
 the greatest sum is the content; one linear scan finds it.
+
+What a part is follows from its element, its names and its words: a name such as ``promo``, unless labelled pages use it too,
+only marks a part that holds less than half of the page's running text, and a part made of links is a menu whatever its name.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections.abc import Container
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,8 +31,13 @@ HIDDEN = frozenset("script style noscript template textarea select svg iframe ob
 FURNITURE = frozenset("nav header footer aside form dialog menu".split())
 # Words in class, id or role that mark furniture.
 FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies
-consent footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies respond
-share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+consent discussion disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies respond
+responses share sharing sidebar sidenav social sponsor sponsored subscribe toolbar topnav widget""".split())
+# These hold what readers wrote, however much it is.
+READER_WORDS = frozenset("comment comments discussion disqus replies respond responses".split())
+# Two words that mark a side column when they stand in one name.
+COLUMN_WORDS = frozenset("col column".split()), frozenset("left right side".split())
+MENU_LINKS, MENU_SHARE = 3, 0.8
 BLOCKS = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 SECTIONS = FURNITURE | frozenset("div section main article ul ol table".split())
@@ -36,45 +46,102 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def pieces(page: str):
-    """Text and tags of a page in order: (tag name or None, text, part of the page, furniture, in article)."""
-    open_parts: list[tuple[str, str, bool]] = []
-    link = article = 0
-    at, end = 0, len(page)
-    while at < end:
+@dataclass(slots=True)
+class Section:
+    """An element that can be a part of the page of its own, with what stands in it."""
+    name: str
+    above: int
+    marks: list[str]
+    in_article: bool
+    words: int = 0
+    linked: int = 0
+    links: int = 0
+    part: str = "body"
+    noise: bool = False
+
+
+@dataclass(slots=True)
+class Page:
+    """Text and tags in order, as (tag name or None, text, section, in a link, in an article), and the sections."""
+    tokens: list[tuple[str | None, str, int, bool, bool]] = field(default_factory=list)
+    sections: list[Section] = field(default_factory=lambda: [Section("body", -1, [], False)])
+
+
+def _marks(attributes: str) -> list[str]:
+    names = [set(re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())) for m in _NAMES.finditer(attributes)]
+    found = {w for name in names for w in name & FURNITURE_WORDS}
+    return sorted(found | {"column" for name in names if all(name & words for words in COLUMN_WORDS)})
+
+
+def parse(page: str, known: Container[str] = ()) -> Page:
+    """``known``: parts of labelled pages, whose names need no second look."""
+    out, open_parts = Page(), [0]
+    link = article = at = 0
+    unclosed: set[str] = set()
+    while at < len(page):
         tag = _TAG.search(page, at)
-        stop = tag.start() if tag else end
+        stop = tag.start() if tag else len(page)
         if stop > at:
-            part, noise = open_parts[-1][1:] if open_parts else ("body", False)
-            yield None, page[at:stop], part + ("/a" if link else ""), noise, article > 0
+            out.tokens.append((None, page[at:stop], open_parts[-1], link > 0, article > 0))
+            section, n = out.sections[open_parts[-1]], len(page[at:stop].split())
+            section.words += n
+            section.linked += n if link else 0
         if not tag:
-            return
-        at, name = tag.end(), (tag[2] or "").lower()
+            break
+        at, name, closing = tag.end(), (tag[2] or "").lower(), bool(tag[1])
         if not name:
             continue
-        closing = bool(tag[1])
         if name in HIDDEN and not closing:
-            over = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = over.end() if over else (end if name in ("script", "style", "textarea") else at)
+            over = None if name in unclosed else re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+            if not over:
+                unclosed.add(name)
+            at = over.end() if over else (len(page) if name in ("script", "style", "textarea") else at)
             continue
         if name == "a":
-            link = 0 if closing else 1
+            link = int(not closing)
+            out.sections[open_parts[-1]].links += link
         if name == "article":
             article = max(0, article + (-1 if closing else 1))
         if name in SECTIONS:
             if closing:
-                depth = next((i for i in range(len(open_parts) - 1, -1, -1) if open_parts[i][0] == name), None)
+                depth = next((i for i in range(len(open_parts) - 1, 0, -1) if out.sections[open_parts[i]].name == name), None)
                 if depth is not None:
                     del open_parts[depth:]
             else:
-                part, noise = open_parts[-1][1:] if open_parts else ("body", False)
-                marks = {w for m in _NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
-                if name in ("article", "main") and not marks & FURNITURE_WORDS:
-                    part, noise = "body", False
-                elif not noise and (marks & FURNITURE_WORDS or name in FURNITURE and not (name == "header" and article)):
-                    part, noise = ".".join([name, *sorted(marks & FURNITURE_WORDS)]), True
-                open_parts.append((name, part, noise))
-        yield name, "", "", False, article > 0
+                out.sections.append(Section(name, open_parts[-1], _marks(tag[3]), article > 0))
+                open_parts.append(len(out.sections) - 1)
+        out.tokens.append((name, "", open_parts[-1], False, article > 0))
+    _name_parts(out.sections, known)
+    return out
+
+
+def _name_parts(sections: list[Section], known: Container[str]) -> None:
+    """Tell furniture from content: inner sections first to add up their words, then from the outside in."""
+    # The page's running text leaves out what its element or its readers make furniture for certain.
+    aside, running = [False], sections[0].words - sections[0].linked
+    for s in sections[1:]:
+        aside.append(aside[s.above] or s.name in FURNITURE or bool(READER_WORDS & set(s.marks)))
+        running += 0 if aside[-1] else s.words - s.linked
+    for s in reversed(sections[1:]):
+        above = sections[s.above]
+        above.words, above.linked, above.links = above.words + s.words, above.linked + s.linked, above.links + s.links
+    # A page that marks its article, or a name that labelled pages use, leaves nothing to guess.
+    marked = any(s.name in ("article", "main") and not s.marks for s in sections)
+    for s in sections[1:]:
+        above = sections[s.above]
+        main = (not marked and 2 * (s.words - s.linked) > running and not READER_WORDS & set(s.marks)
+                and ".".join([s.name, *s.marks]) not in known)
+        marks = [] if main else s.marks
+        menu = s.links >= MENU_LINKS and s.linked >= MENU_SHARE * s.words and not main and not s.in_article
+        if s.name in ("article", "main") and not marks:
+            continue
+        s.part, s.noise = above.part, above.noise
+        if not s.noise and (marks or menu or s.name in FURNITURE and not (s.name == "header" and s.in_article)):
+            s.part, s.noise = ".".join([s.name, *(marks or ["links"] * menu)]), True
+
+
+def _part(section: Section, link: bool) -> str:
+    return section.part + "/a" * link
 
 
 def learn_scores(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str, float]:
@@ -85,7 +152,8 @@ def learn_scores(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str
 
     def count(batches):
         for frame in batches:
-            rows = [(part, inside, len(text.split())) for page in frame["html"] for name, text, part, _, inside in pieces(page) if name is None]
+            rows = [(_part(page.sections[at], link), inside, len(text.split())) for page in map(parse, frame["html"])
+                    for name, text, at, link, inside in page.tokens if name is None]
             yield pd.DataFrame(rows, columns=["part", "inside", "words"])
 
     totals = sample.mapInPandas(count, "part string, inside boolean, words long").groupBy("part", "inside").sum("words").collect()
@@ -95,22 +163,33 @@ def learn_scores(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> dict[str
     return {part: max(-3.0, min(3.0, math.log((inside + 1) / (outside + 1)))) for part, (outside, inside) in seen.items()}
 
 
-def main_text(page: str, scores: dict[str, float]) -> str:
-    """Blocks of the best stretch, each with single spaces, joined by an empty line."""
-    tokens, best, total, start, chosen = [], 0.0, 0.0, 0, (0, 0)
-    for name, text, part, noise, _ in pieces(page):
-        if name is None:
-            n = len(text.split())
-            # An unseen part scores by what its names say; furniture never scores as content.
-            score = n * (min(-1.0, scores.get(part, -1.0)) if noise else max(0.5, scores.get(part, 1.0)))
-        else:
-            score = -TAG_COST
-        tokens.append((name, text, noise))
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the greatest sum: the first of several, empty if no sum is positive."""
+    best, total, start, chosen = 0.0, 0.0, 0, (0, 0)
+    for i, score in enumerate(scores):
         if total <= 0:
-            total, start = 0.0, len(tokens) - 1
+            total, start = 0.0, i
         total += score
         if total > best:
-            best, chosen = total, (start, len(tokens))
+            best, chosen = total, (start, i + 1)
+    return chosen
+
+
+def main_text(html_text: str, scores: dict[str, float]) -> str:
+    """Blocks of the best stretch, each with single spaces, joined by an empty line.
+
+    A part that no labelled page has scores by what it looks like.  Furniture inside the stretch is left out.
+    """
+    page = parse(html_text, scores)
+    tokens, values = [], []
+    for name, text, at, link, _ in page.tokens:
+        section = page.sections[at]
+        score = scores.get(_part(section, link), -1.0 if section.noise else 1.0)
+        # An advert in an article is still one, and a link in running text belongs to it.
+        score = min(score, -1.0) if section.noise else max(score, 0.5) if link else score
+        values.append(-TAG_COST if name else len(text.split()) * score)
+        tokens.append((name, text, section.noise))
+    chosen = best_stretch(values)
     blocks, block = [], []
     for name, text, noise in tokens[slice(*chosen)]:
         if name is None:
