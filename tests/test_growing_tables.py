@@ -113,3 +113,12 @@ def test_ranks_of_several_values_equal_single_ranks(spark):
     one = rank_desc(rank_desc(df, ["g"], "v", "rv"), ["g"], "w", "rw")
     assert _rows(ranks_desc(df, ["g"], {"v": "rv", "w": "rw"})) == _rows(one)
     assert _rows(ranks_desc(df, [], {"w": "rw"})) == _rows(rank_desc(df, [], "w", "rw"))
+
+
+def test_views_gained_are_spread_over_days(spark):
+    noon = dt.datetime(2026, 9, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [("n", noon, "a", 100), ("n", noon + 2 * DAY, "a", 140), ("n", noon + DAY, "a", 0), ("n", noon + 2.5 * DAY, "a", 130),
+            ("n", noon, "once", 7), ("m", noon, "a", 5), ("m", noon + DAY / 4, "a", 6)]
+    found = history.daily_view_gains(spark.createDataFrame(rows, "niche string, run_at timestamp, video_id string, view_count long"))
+    got = {(r.niche, r.day.day): (round(r.views_gained, 9), r.videos) for r in found.collect()}
+    assert got == {("n", 1): (10, 1), ("n", 2): (20, 1), ("n", 3): (0, 1), ("m", 1): (1, 1)}

@@ -9,6 +9,8 @@ from trendlens.functions.time import days_between
 from trendlens.operators.ranking import top_k
 from trendlens.schemas import RUN_KEY
 
+DAY_MICROS = 86_400_000_000
+
 
 def subscribers_as_of_run(rows: DataFrame, known: DataFrame) -> DataFrame:
     """``rows`` (niche, run_at, video_id, channel_id) with the channel's last count of ``known`` at or before the run.
@@ -128,3 +130,22 @@ def rising_channels(rows: DataFrame, runs: DataFrame, k: int = 10) -> DataFrame:
     out = top_k(grown, ["niche"], [F.col("views_gained").desc(), F.col("channel_title").asc()], k)
     return out.select("niche", "run_at", F.col("pos").cast("int"), "channel_title", "total_views", "prev_run_at",
                       "prev_total_views", "views_gained")
+
+
+def daily_view_gains(rows: DataFrame) -> DataFrame:
+    """Views that each niche's videos gain per UTC day, from appearances that may be days apart.
+
+    What a video gains between two neighbouring appearances is spread evenly over the time between them.  Appearances
+    without views are failed counts and are skipped.  A niche's days add up to the last less the first count of all its videos.
+    """
+    seen = rows.where("view_count > 0").select("niche", "video_id", F.unix_micros("run_at").alias("t"), F.col("view_count").alias("v"))
+    order = Window.partitionBy("niche", "video_id").orderBy("t")
+    spans = seen.withColumn("t0", F.lag("t").over(order)).withColumn("v0", F.lag("v").over(order)).where("t > t0")
+    day = lambda t: F.floor(t / F.lit(DAY_MICROS))
+    each = spans.withColumn("d", F.explode(F.sequence(day(F.col("t0")), day(F.col("t") - 1))))
+    inside = F.least("t", (F.col("d") + 1) * DAY_MICROS) - F.greatest("t0", F.col("d") * DAY_MICROS)
+    share = (F.col("v") - F.col("v0")) * (inside / (F.col("t") - F.col("t0")))
+    # A video counts once in a day in which one span ends and the next begins; its rows lie together already.
+    per_video = each.groupBy("niche", "video_id", "d").agg(F.sum(share).alias("gained"))
+    out = per_video.groupBy("niche", "d").agg(F.sum("gained").alias("views_gained"), F.count("*").alias("videos"))
+    return out.select("niche", F.date_from_unix_date(F.col("d").cast("int")).alias("day"), "views_gained", "videos")

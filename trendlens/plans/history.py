@@ -47,6 +47,11 @@ def subscribers_as_of_run(spark: SparkSession, root: str) -> DataFrame:
     return history.subscribers_as_of_run(current_snapshots(snapshots(spark, root)), known)
 
 
+def daily_view_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Views that each niche's videos gain per day."""
+    return history.daily_view_gains(metric_rows(spark, root))
+
+
 def cross_niche_channels(spark: SparkSession, root: str) -> DataFrame:
     return compare.cross_niche_channels(metric_rows(spark, root))
 
