@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import collect
+from trendlens.operators import collect, phrases, refetch
 from trendlens.operators.current import current_snapshots
-from trendlens.schemas import RAW_COLUMNS, RAW_VIDEOS
-from trendlens.session import job_dir
+from trendlens.schemas import RAW_COLUMNS, RAW_VIDEOS, RUN_KEY
+from trendlens.session import job_dir, shared_root
 from trendlens.sources import payloads
 from trendlens.sources.store import read_runs, write_runs
 from trendlens.sources.tables import read_table
@@ -108,3 +108,24 @@ def published_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 def age_days(spark: SparkSession, root: str) -> DataFrame:
     return collect.run_ages(_current(spark, root))
+
+
+def search_phrase_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each niche's search phrases by the videos they add, over all runs: the last ones are the first to drop."""
+    shared_root(spark)
+    return phrases.order_by_new_videos(read_table(spark, root, "search_responses"), _hits(spark, root))
+
+
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Requests for what stored runs lack (searches, video details, channel counts), by day within the daily quota."""
+    shared_root(spark)
+    searches = read_table(spark, root, "search_responses")
+    runs = searches.select(*RUN_KEY).distinct()
+    answered = payloads.accepted_searches(searches).select(*RUN_KEY, "keyword_pos", "keyword").distinct()
+    details = _details(spark, root).select(*RUN_KEY, "video_id", "channel_id").checkpoint()
+    videos = _hits(spark, root).select(*RUN_KEY, "video_id").distinct().join(details, RUN_KEY + ["video_id"], "left_anti")
+    channels = collect.detail_channels(details).join(_channels(spark, root), RUN_KEY + ["channel_id"], "left_anti")
+    ids = videos.select(*RUN_KEY, F.lit("videos").alias("kind"), F.col("video_id").alias("id")).unionByName(
+        channels.select(*RUN_KEY, F.lit("channels").alias("kind"), F.col("channel_id").alias("id")))
+    lookups = refetch.missing_lookups(ids.join(runs, RUN_KEY, "left_semi"))
+    return refetch.spread_over_days(refetch.missing_searches(runs, read_table(spark, root, "search_terms"), answered).unionByName(lookups))

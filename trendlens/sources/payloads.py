@@ -29,6 +29,12 @@ def unique_lookups(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["fetch_seq"])
 
 
+def accepted_searches(search_responses: DataFrame) -> DataFrame:
+    """Search pages that can feed a run: answered, complete and with a list of items, be it empty."""
+    return search_responses.where((F.col("http_status") == 200) & complete_object(F.col("body"))
+                                  & F.from_json("body", SEARCH_BODY)["items"].isNotNull())
+
+
 def search_hits(search_responses: DataFrame) -> DataFrame:
     """One row per search result item with a videoId; hit_pos counts every item from 1.
 
