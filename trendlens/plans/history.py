@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators import aggregates as agg
-from trendlens.operators import compare, forecast, history, publishing, quality, sketches, themes, word_sets
+from trendlens.operators import compare, forecast, history, jumps, publishing, quality, sketches, themes, word_sets
 from trendlens.operators.current import current_snapshots
 from trendlens.operators.identity import channel_components
 from trendlens.operators.metrics import newest_metric_rows
@@ -144,3 +144,8 @@ def title_word_sets(spark: SparkSession, root: str) -> DataFrame:
     """Words that stand together in titles, with the engagement of these titles against all others of the niche."""
     shared_root(spark)
     return word_sets.title_word_sets(newest_metric_rows(snapshots(spark, root)), stop_words(spark, root))
+
+
+def view_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Moments when a video's views suddenly grew faster or slower than before."""
+    return jumps.view_jumps(metric_rows(spark, root))
