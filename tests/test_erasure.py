@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from trendlens.schemas import CHANNEL_RESPONSES, SEARCH_RESPONSES, VIDEO_RESPONSES
-from trendlens.sources.erasure import erase_channels, without_items
+from trendlens.sources.erasure import erase_channels, ids_to_erase, without_items
 from trendlens.sources.tables import read_table, table_path
 from tests.conftest import data_dir
 from tests.helpers import RUN, snapshot_row, snapshots
@@ -76,3 +76,16 @@ def test_a_second_pass_finds_nothing(spark):
     left = read_table(spark, os.path.join(work, "1"), "video_responses").where(F.col("body").rlike('"[^"]*1"'))
     names = {r.channel_id for r in asked.collect()}
     assert not any(f'"{n}"' in r.body for r in left.collect() for n in names)
+
+
+def test_no_list_of_ids_passes_through_the_driver(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = [snapshot_row(f"v{i}", channel_id=f"c{i % 3}") for i in range(9)]
+    seen = [video(f"v{i}", f"c{i % 3}") for i in range(9)]
+    store(spark, f"{work}/a", rows, [[{"id": {"videoId": "v1"}}]], [lookup(1, seen)], [lookup(1, [{"id": "c1"}, {"id": "c2"}])])
+    asked = spark.createDataFrame([("c1",)], "channel_id string")
+    lists = ids_to_erase(asked, *(read_table(spark, f"{work}/a", t) for t in ("video_snapshots", "video_responses")))
+    for df, n in ((lists, 4), (erase_channels(spark, f"{work}/a", asked, f"{work}/b"), 1)):
+        plan = df._jdf.queryExecution().executedPlan()
+        assert df._jdf.collectAsList().size() == n  # the plan is settled only by running it
+        assert "SortMergeJoin" in plan.toString() and "Broadcast" not in plan.toString()
