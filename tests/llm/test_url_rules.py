@@ -34,6 +34,15 @@ def test_learned_combinations_block_unlisted_urls(spark):
     assert all(got[i][3] == ("block" if i < 40 else "allow") for i in range(120))
 
 
+def test_words_far_down_a_long_path_are_learned(spark):
+    """All URLs share a phrase of thirty words; what marks the blocked ones comes after it."""
+    long = "/".join(f"part{i}" for i in range(30))
+    bad = [f"http://a.test/{long}/bet/win/{i}" for i in range(20)]
+    fine = [f"http://b.test/{long}/{word}/{i}" for i in range(20) for word in ("bet", "win")]
+    got = judged(spark, bad + fine + [f"http://c.test/{long}/win/bet", f"http://c.test/{long}/bet"], {"a.test/": "block"})
+    assert [got[i][3] for i in (60, 61)] == ["block", "allow"]
+
+
 def test_rules_equal_a_count_of_all_combinations(spark):
     from itertools import combinations
 

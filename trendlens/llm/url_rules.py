@@ -8,7 +8,9 @@ nearly always go with blocked ones.  A URL that holds all words of such a combin
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,6 @@ from trendlens.session import shared_root
 MIN_SUPPORT = 0.001
 MIN_URLS = 10
 MIN_CONFIDENCE = 0.9
-# Words of a URL that learning looks at: so many of its host, from the end, and of its path, from the start.
-LEARNED_WORDS = 6
-BLOCKED = "(blocked)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,26 +55,46 @@ def matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return seen.join(rules, "rarest").where(F.size(F.array_except("needs", "words")) == 0).select("id", "rule", "needs")
 
 
+def _telling(counts: DataFrame, smaller: DataFrame) -> DataFrame:
+    """``counts`` (needs, urls, blocked) of those combinations that fit fewer URLs than each ``smaller`` one that lacks one word."""
+    parts = counts.select("*", F.explode(F.transform("needs", lambda w: F.array_remove("needs", w))).alias("part"))
+    parts = parts.join(smaller.select(F.col("needs").alias("part"), F.col("urls").alias("more")), "part").where("more > urls")
+    return parts.groupBy(*counts.columns).count().where(F.col("count") == F.size("needs")).drop("count")
+
+
 def learn_rules(urls: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Word combinations of ``urls`` (host, path, blocked) that go with blocked ones: rule, needs, rarest, confidence.
 
-    A combination must occur in ``min_support`` of all URLs and at least ten; its confidence is the
+    A combination must occur in ten blocked URLs, and in as many as ``min_support`` of all URLs; its confidence is the
     share of blocked URLs among all that hold it, where a URL not known to be blocked counts as harmless.  A rule that holds
     a smaller one is left out, as it decides nothing more.
+
+    All words of a URL count.  Combinations grow by one word at a time, and only from those that are no rules yet and whose
+    every word makes a difference: a long phrase that many URLs share would otherwise have 2^n combinations.
     """
     shared_root(urls.sparkSession)
-    words = F.array_distinct(F.concat(F.slice(F.reverse(_words(F.col("host"))), 1, LEARNED_WORDS), F.slice(_words(F.col("path")), 1, LEARNED_WORDS)))
-    baskets = urls.select(F.concat(words, F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    support = max(min_support, MIN_URLS / max(1, baskets.count()))
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support), minConfidence=min_confidence).fit(baskets)
-    often = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("word"), "freq")
-    found = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
-    found = found.select(F.array_join(F.array_sort("antecedent"), " ").alias("rule"), F.array_sort("antecedent").alias("needs"), "confidence")
-    by_word = found.select("*", F.explode("needs").alias("word")).join(often, "word")
-    rarest = by_word.groupBy("rule").agg(F.min(F.struct("freq", "word"))["word"].alias("rarest"))
-    rules = found.join(rarest, "rule").checkpoint()
-    wider = matches(rules.select(F.col("rule").alias("id"), F.col("needs").alias("words")), rules).where("id <> rule")
-    return rules.join(wider.select(F.col("id").alias("rule")).distinct(), "rule", "left_anti")
+    least = max(MIN_URLS, math.ceil(min_support * urls.count()))
+    held = urls.select(F.monotonically_increasing_id().alias("url"), "blocked", url_words().alias("words"))
+    held = held.select("url", "blocked", F.explode("words").alias("word")).select("url", "blocked", F.array("word").alias("needs")).checkpoint()
+    levels = []
+    while True:
+        counts = held.groupBy("needs").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")).where(F.col("blocked") >= least)
+        counts = (_telling(counts, unsure) if levels else counts).withColumn("confidence", F.col("blocked") / F.col("urls")).checkpoint()
+        levels.append(counts)
+        unsure = counts.where(F.col("confidence") < min_confidence)
+        if unsure.isEmpty():
+            break
+        # Two combinations of a URL that differ only in their last word make the next larger one.
+        kept = held.join(unsure.select("needs"), "needs", "left_semi")
+        kept = kept.select("url", "blocked", F.slice("needs", 1, len(levels) - 1).alias("head"), F.element_at("needs", -1).alias("last"))
+        held = kept.join(kept.select("url", "head", F.col("last").alias("next")), ["url", "head"]).where("last < next")
+        held = held.select("url", "blocked", F.concat("head", F.array("last", "next")).alias("needs")).checkpoint()
+    found = reduce(DataFrame.unionByName, levels).where(F.col("confidence") >= min_confidence)
+    found = found.select(F.array_join("needs", " ").alias("rule"), "needs", "confidence")
+    often = levels[0].select(F.col("needs")[0].alias("word"), "urls")
+    by_word = found.select("rule", F.explode("needs").alias("word")).join(often, "word")
+    rarest = by_word.groupBy("rule").agg(F.min(F.struct("urls", "word"))["word"].alias("rarest"))
+    return found.join(rarest, "rule").select("rule", "needs", "rarest", "confidence").checkpoint()
 
 
 def judge_urls(pages: DataFrame, listed: dict[str, str], url_column: str = "url") -> DataFrame:
